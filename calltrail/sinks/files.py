@@ -34,3 +34,14 @@ def write_csv(df: DataFrame, path: str) -> str:
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .csv(path))
     return path
+
+
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
+
+    Used to cut lineage before a result feeds several consumers: the stored
+    table lives in the shared folder, so losing an executor later costs a
+    re-read, not a recomputation of the whole plan.
+    """
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
