@@ -20,22 +20,43 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     return path
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "emptyValue": '""',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
-    """Overwrite a CSV folder with a header line.
+    """Overwrite a CSV folder with a header line, losing nothing.
 
     NULL is written as an empty field and the empty string as ``""``, so the
-    two stay apart when read back with the same options.
+    two stay apart; spaces are kept; quotes are doubled; timestamps keep
+    microseconds and their offset.
     """
-    (df.write.mode("overwrite")
-       .option("header", "true")
-       .option("nullValue", None)
-       .option("emptyValue", '""')
-       .option("escape", '"')
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-       .csv(path))
+    writer = df.write.mode("overwrite")
+    for key, value in CSV_OPTIONS.items():
+        if key != "multiLine":
+            writer = writer.option(key, value)
+    writer.csv(path)
     return path
 
 
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Read CSV written by ``write_csv`` with a declared schema (no inference)."""
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    for key, value in CSV_OPTIONS.items():
+        reader = reader.option(key, value)
+    # Reading: a quoted empty field is the empty string; an unquoted empty
+    # field comes back from the parser as a NUL marker, which maps to NULL.
+    reader = reader.option("emptyValue", "").option("nullValue", "\u0000")
+    return reader.csv(path)
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table.
 
