@@ -66,3 +66,38 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     """
     write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_named_files(df: DataFrame, path_col: str, text_col: str) -> DataFrame:
+    """Write each row's ``text_col`` to the file named by ``path_col``.
+
+    For outputs whose file names are fixed by an upstream convention (one
+    file per input part, same name), which Spark's writers cannot choose.
+    Each task writes its own rows through ``pyarrow.fs`` (local paths, HDFS
+    or object stores by URI), first to a hidden temporary name, then moved
+    into place, so a retried task simply rewrites the same file.  Returns
+    ``(path, bytes)`` per file written.
+    """
+    import pandas as pd
+
+    def write(batches):
+        import uuid
+
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            sizes = []
+            for target, text in zip(pdf[path_col], pdf[text_col]):
+                filesystem, path = pafs.FileSystem.from_uri(target) if "://" in target else (
+                    pafs.LocalFileSystem(), target)
+                parent, _, name = path.rpartition("/")
+                filesystem.create_dir(parent, recursive=True)
+                tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+                data = (text or "").encode("utf-8")
+                with filesystem.open_output_stream(tmp) as out:
+                    out.write(data)
+                filesystem.move(tmp, path)
+                sizes.append(len(data))
+            yield pd.DataFrame({"path": pdf[path_col].astype(str), "bytes": pd.Series(sizes, dtype="int64")})
+
+    return df.select(path_col, text_col).mapInPandas(write, "path string, bytes long")
