@@ -49,11 +49,13 @@ def ranked_dimension_dictionary(spark: SparkSession, data_dir: str) -> DataFrame
     return ranked_dictionaries(summary_frame(spark, data_dir))
 
 
-def publish_dictionaries(dictionaries: DataFrame, store: DocumentStore) -> None:
-    """One collection per dimension, named after it; replaces earlier ones."""
-    for name in S.LABELS:
-        store.replace(
-            dictionaries.where(F.col("column_name") == name).select("id", F.col("value").alias(name)), name)
+def publish_dictionaries(dictionaries: DataFrame, store: DocumentStore, target: str = "dimensions") -> None:
+    """One collection per dimension, named after it; replaces the earlier set.
+
+    A single write partitioned by the dimension name, so every dimension's
+    entries land in their own collection folder and stale ones are removed.
+    """
+    store.replace(dictionaries.select("column_name", "id", "value"), target, partition_by=["column_name"])
 
 
 def publish_dimension_dictionaries(spark: SparkSession, data_dir: str,
