@@ -162,3 +162,29 @@ latest AS (SELECT event_number, max((run_date, fetch_run)) AS mx FROM j GROUP BY
 SELECT DISTINCT j.fetch_run, {", ".join(f"j.{c}" for c in _KEYS)}
 FROM j JOIN latest USING (event_number) WHERE (j.run_date, j.fetch_run) = latest.mx
 """
+
+LANDED_FILE_INVENTORY_SQL = """
+SELECT folder,
+  count(*) FILTER (WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))) AS data_files,
+  count(*) FILTER (WHERE starts_with(file_name, '_')) AS marker_files,
+  count(*) FILTER (WHERE starts_with(file_name, '.')) AS hidden_files,
+  count(*) FILTER (WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.')) AND size_bytes = 0)
+    AS empty_data_files,
+  coalesce(sum(size_bytes) FILTER (WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))), 0)
+    ::BIGINT AS data_bytes
+FROM landed_files GROUP BY 1
+"""
+
+# Windows of one fetch for 2019-01-01 to 2027-01-08, joined to rows by create time.
+TAG_FETCH_WINDOWS_SQL = f"""
+WITH ends AS (SELECT list_filter(list_transform(
+        generate_series(DATE '2019-01-01', DATE '2027-01-01', INTERVAL 1 MONTH), lambda m: last_day(m)),
+        lambda e: e <= DATE '2027-01-08') AS e),
+idx AS (SELECT e, len(e) AS k, unnest(generate_series(1, len(e) - 1)) AS i FROM ends),
+w AS (SELECT CASE WHEN i = 1 THEN DATE '2019-01-01' ELSE CAST(e[i] + INTERVAL 1 DAY AS DATE) END AS window_start,
+             CASE WHEN i + 1 = k THEN DATE '2027-01-08' ELSE e[i + 1] END AS window_end FROM idx),
+r AS (SELECT event_number, create_time_incident, load_batch, {_CT} AS ct, row_number() OVER () AS rid
+      FROM call_events)
+SELECT event_number, create_time_incident, load_batch, w.window_start, w.window_end
+FROM r LEFT JOIN w ON r.ct >= w.window_start AND r.ct < w.window_end + INTERVAL 1 DAY
+"""
