@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from calltrail import schema as S
 from calltrail.operators.dedup import distinct_records, latest_per_key
-from calltrail.operators.enrich import add_coordinates, add_durations, add_time_parts
+from calltrail.operators.enrich import add_coordinates, add_durations, add_time_parts, drop_parsed_times
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def enrich_calls(df: DataFrame) -> DataFrame:
     """Add calendar parts, the coordinate label and the four durations."""
     df = add_time_parts(df, S.TIME_PARTS)
     df = add_coordinates(df, S.LONGITUDE, S.LATITUDE)
-    return add_durations(df, S.DURATIONS)
+    return drop_parsed_times(add_durations(df, S.DURATIONS))
 
 
 def clean_calls(raw: DataFrame) -> DataFrame:

@@ -10,13 +10,28 @@ from pyspark.sql import functions as F
 from calltrail.functions.times import epoch_seconds, parse_time, time_part
 
 
+def _parsed(col: str) -> str:
+    return f"__ts_{col}"
+
+
+def with_parsed_times(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Parse each time column once into a hidden ``TIMESTAMP_NTZ`` column.
+
+    Later expressions refer to the parsed column, so the text check and the
+    cast run once per value instead of once per derived column.
+    """
+    missing = [c for c in dict.fromkeys(cols) if _parsed(c) not in df.columns]
+    return df.withColumns({_parsed(c): parse_time(c) for c in missing}) if missing else df
+
+
+def drop_parsed_times(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("__ts_")])
+
+
 def add_time_parts(df: DataFrame, parts: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """Add ``<col>_<part>`` int columns for each (column, parts) pair, in order."""
-    new = {}
-    for col, names in parts:
-        ts = parse_time(col)
-        for part in names:
-            new[f"{col}_{part}"] = time_part(ts, part)
+    df = with_parsed_times(df, [c for c, _ in parts])
+    new = {f"{col}_{part}": time_part(_parsed(col), part) for col, names in parts for part in names}
     return df.withColumns(new)
 
 
@@ -25,17 +40,17 @@ def add_coordinates(df: DataFrame, lon: str, lat: str, name: str = "coordinates"
     return df.withColumn(name, F.concat(F.col(lon), F.lit(", "), F.col(lat)))
 
 
-def duration_seconds(start: str, end: str):
-    """Whole-second wall-clock difference ``end - start``; NULL if either is invalid."""
-    return epoch_seconds(parse_time(end)) - epoch_seconds(parse_time(start))
-
-
 def add_durations(df: DataFrame, durations: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Durations in minutes: both times cut to whole seconds, then ``/ 60``.
 
     Negative values stay; a NULL or invalid time gives NULL.
     """
-    return df.withColumns({
-        name: duration_seconds(start, end).cast("double") / F.lit(60.0)
+    cols = [c for pair in durations.values() for c in pair]
+    df = with_parsed_times(df, cols)
+    secs = {f"__secs_{c}": epoch_seconds(_parsed(c)) for c in dict.fromkeys(cols)}
+    df = df.withColumns(secs)
+    df = df.withColumns({
+        name: (F.col(f"__secs_{end}") - F.col(f"__secs_{start}")).cast("double") / F.lit(60.0)
         for name, (start, end) in durations.items()
     })
+    return df.drop(*secs)
