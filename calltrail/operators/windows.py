@@ -27,7 +27,7 @@ def plan_windows(runs: DataFrame, start: str, run_date_col: str = "run_date",
     ``window_start`` and ``window_end`` as dates."""
     keys = keys or ["fetch_run"]
     s = F.lit(start).cast("date")
-    rd = F.col(run_date_col).cast("date")
+    rd = F.col(run_date_col).try_cast("date")
     with_ends = runs.select(*keys, s.alias("__start"), rd.alias("__run"), _month_ends(s, rd).alias("__ends"))
     k = F.size("__ends")
     idx = F.sequence(F.lit(1), F.greatest(k - 1, F.lit(1)))

@@ -64,7 +64,7 @@ def decimal_cell(text: Column | str, scale_digits: int = 2) -> Column:
     frac = F.regexp_extract(col, DECIMAL_TEXT, 3)
     shifted = F.concat(F.when(whole == "", F.lit("0")).otherwise(whole),
                        F.rpad(F.substring(frac, 1, scale_digits), scale_digits, "0"))
-    base = shifted.cast("decimal(38,0)")
+    base = shifted.try_cast("decimal(38,0)")
     rest_nonzero = F.substring(frac, scale_digits + 1, 1 << 20).rlike("[1-9]")
     value = F.when(sign == "-", -base - F.when(rest_nonzero, 1).otherwise(0)).otherwise(base)
     return value.cast("long")

@@ -74,7 +74,7 @@ class PartitionedTable:
         staged_path = f"{run_dir(spark, 'partition_stage')}/rows"
         live.unionByName(stones).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.schema(self._full_schema()).parquet(staged_path)
-        (staged.repartition(part).write.mode("overwrite")
+        (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path))
 

@@ -2,8 +2,8 @@
 
 Each micro-batch:
 
-1. stores its raw rows by extract number (all versions are kept, so any
-   correction can be re-ranked later);
+1. stores its raw rows under its micro-batch id (all versions are kept, so
+   any correction can be re-ranked later);
 2. merges them into the newest-version state, which rewrites only the
    months holding a touched event or receiving new rows;
 3. recomputes the summary of exactly those months (a month left without
@@ -39,10 +39,9 @@ class IncrementalSummaryJob:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_batch").parquet(self.raw_path))
-        raw = spark.read.parquet(self.raw_path).join(
-            batch.select("load_batch").distinct(), "load_batch", "left_semi")
+        # Raw rows are kept per micro-batch (rewritten whole if the batch is replayed).
+        batch.write.mode("overwrite").parquet(f"{self.raw_path}/micro_batch={batch_id}")
+        raw = spark.read.parquet(f"{self.raw_path}/micro_batch={batch_id}")
         touched = self.versions.merge(raw)
         self.summary.refresh_months(self.versions, touched)
         if self.republish:
