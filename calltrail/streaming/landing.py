@@ -35,6 +35,9 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("district", T.StringType()), T.StructField("load_batch", T.LongType()),
     T.StructField("first_seen_batch", T.LongType()), T.StructField(BATCH, T.LongType(), False)])
 
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("max_first_load_batch", T.LongType()), T.StructField(BATCH, T.LongType(), False)])
+
 DAY_COUNT_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("records", T.LongType()),
     T.StructField("events", T.LongType()), T.StructField("__month", T.StringType(), False)])
@@ -55,6 +58,8 @@ class FirstLandingJob:
         work_dir = work_dir.rstrip("/")
         self.checkpoint = f"{work_dir}/_checkpoint"
         self.records = PartitionedTable(f"{work_dir}/first_landing", BATCH, NEW_RECORD_SCHEMA)
+        # One row per micro-batch: the newest first extract emitted up to it.
+        self.progress = PartitionedTable(f"{work_dir}/progress", BATCH, PROGRESS_SCHEMA)
         self.hooks: list[Callable[[DataFrame, int], None]] = []
 
     def previous_records(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -62,8 +67,8 @@ class FirstLandingJob:
 
     def _emit(self, touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
-        prior = self.previous_records(spark, batch_id)
-        prev_max = prior.agg(F.max("first_load_batch")).first()[0]
+        prior = self.progress.read(spark).where(F.col(BATCH) < batch_id)
+        prev_max = prior.agg(F.max("max_first_load_batch")).first()[0]
         first = F.col("__first")
         new = touched.where(first["load_batch"] > F.lit(-1 if prev_max is None else prev_max)).select(
             *S.CALL_FIELDS, first["load_batch"].alias("first_load_batch"),
@@ -71,6 +76,10 @@ class FirstLandingJob:
         marker = spark.createDataFrame([(batch_id,)], f"{BATCH} long")
         self.records.replace_partitions(new, marker)
         stored = self.records.read(spark).where(F.col(BATCH) == batch_id)
+        newest = stored.agg(F.max("first_load_batch")).first()[0]
+        latest = max(v for v in (prev_max, newest, -1) if v is not None)
+        self.progress.replace_partitions(
+            spark.createDataFrame([(latest, batch_id)], PROGRESS_SCHEMA), marker)
         for hook in self.hooks:
             hook(stored, batch_id)
 
