@@ -82,3 +82,32 @@ SELECT {_LABELS}, count(event_number) AS num_incidents,
   {_avg('create_dispatch_timedelta')}, {_avg('create_arrival_timedelta')}
 FROM labelled GROUP BY ALL
 """
+
+
+def summary_as_of_sql(as_of: str) -> str:
+    """The monthly summary over rows landed before the day after ``as_of`` (UTC)."""
+    body = MONTHLY_SUMMARY_SQL.replace(
+        "FROM call_events", f"FROM (SELECT * FROM call_events WHERE loaded_at < TIMESTAMPTZ '{as_of} 00:00:00+00' "
+                            f"+ INTERVAL 1 DAY)")
+    return body
+
+
+_L = ["create_time_incident_year_month", "address_x", "disposition_text", "incident_type_id", "priority", "beat",
+      "district", "cpd_neighborhood", "community_council_neighborhood", "coordinates"]
+_M = ["num_incidents", "avg_create_closed_timedelta", "avg_dispatch_arrival_timedelta",
+      "avg_create_dispatch_timedelta", "avg_create_arrival_timedelta"]
+
+# Per month label: rows added, removed, changed, unchanged between two refreshes.
+SUMMARY_REFRESH_DIFF_SQL = f"""
+WITH b AS ({summary_as_of_sql('2026-12-31')}), a AS ({summary_as_of_sql('2027-01-08')}),
+j AS (SELECT b.create_time_incident_year_month AS bm, a.create_time_incident_year_month AS am,
+        (b.rid IS NOT NULL) AS in_b, (a.rid IS NOT NULL) AS in_a,
+        {" AND ".join(f"b.{m} IS NOT DISTINCT FROM a.{m}" for m in _M)} AS same
+      FROM (SELECT *, 1 AS rid FROM b) b FULL OUTER JOIN (SELECT *, 1 AS rid FROM a) a
+        ON {" AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in _L)})
+SELECT CASE WHEN in_b THEN bm ELSE am END AS create_time_incident_year_month,
+  count(*) FILTER (WHERE NOT in_b) AS added, count(*) FILTER (WHERE NOT in_a) AS removed,
+  count(*) FILTER (WHERE in_a AND in_b AND NOT same) AS changed,
+  count(*) FILTER (WHERE in_a AND in_b AND same) AS unchanged
+FROM j GROUP BY 1
+"""

@@ -188,3 +188,18 @@ r AS (SELECT event_number, create_time_incident, load_batch, {_CT} AS ct, row_nu
 SELECT event_number, create_time_incident, load_batch, w.window_start, w.window_end
 FROM r LEFT JOIN w ON r.ct >= w.window_start AND r.ct < w.window_end + INTERVAL 1 DAY
 """
+
+FETCH_RETRY_REPORT_SQL = """
+WITH r AS (SELECT *, status_code = 200 AND json_valid(body)
+             AND json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) = 'ARRAY' AS ok FROM api_responses),
+w AS (SELECT fetch_run, window_start, window_end, count(*) AS attempts,
+        count(*) FILTER (WHERE status_code = 429) AS throttled,
+        count(*) FILTER (WHERE status_code <> 200 AND status_code <> 429) AS server_errors,
+        count(*) FILTER (WHERE status_code = 200 AND NOT ok) AS bad_bodies,
+        CAST(floor(epoch(max(received_at))) AS BIGINT) - CAST(floor(epoch(min(received_at))) AS BIGINT) AS span_seconds
+      FROM r GROUP BY ALL)
+SELECT fetch_run, count(*) AS windows, count(*) FILTER (WHERE attempts > 1) AS retried_windows,
+  sum(attempts)::BIGINT AS attempts, sum(throttled)::BIGINT AS throttled, sum(server_errors)::BIGINT AS server_errors,
+  sum(bad_bodies)::BIGINT AS bad_bodies, max(span_seconds) AS max_retry_span_seconds
+FROM w GROUP BY 1
+"""
