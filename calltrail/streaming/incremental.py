@@ -17,7 +17,6 @@ micro-batch replayed after a stop changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from calltrail.operators.merge import LatestVersionState, SummaryState
 from calltrail.plans.publish import assign_chunks, publish_chunks, publish_dictionaries, published_dictionaries

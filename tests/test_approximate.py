@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 import pytest
 
 from calltrail.plans import analytics, calls

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from calltrail import schema as S
 from calltrail.plans import staging

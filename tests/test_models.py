@@ -1,6 +1,5 @@
 """Learned models beat trivial baselines on held-out calls."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from calltrail.plans import calls, models

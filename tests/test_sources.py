@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from calltrail import schema as S
 from calltrail.operators.columns import arrange_columns, select_by_role, stringify_columns, union_batches
