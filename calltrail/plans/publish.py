@@ -15,7 +15,7 @@ from calltrail.operators import dictionary as D
 from calltrail.operators.numbering import with_positions
 from calltrail.operators.summary import publishing_order, with_year_month
 from calltrail.plans.calls import clean_call_frame, summary_frame
-from calltrail.session import run_dir
+from calltrail.session import run_dir, ship_package
 from calltrail.sinks.collections import DocumentStore, text_of_double
 from calltrail.sinks.files import stage_table
 
@@ -184,6 +184,7 @@ def deliver_in_batches(df: DataFrame, handler: Callable[[str, pd.DataFrame], Non
     idempotent handler keyed by it sees each row once.  Returns the
     delivered rows with their batch id.
     """
+    ship_package(df.sparkSession)
     order = order or df.columns
     sorted_parts = df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
     out_schema = "batch_id string, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)

@@ -89,3 +89,34 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable, shared folder."""
     shared_dir(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``, the API
+    data source) pickle references to this package's functions.  The
+    package is zipped once per application and added with ``addPyFile``,
+    which Spark distributes to the executors.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    handle, zip_path = tempfile.mkstemp(prefix="calltrail-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(sc.applicationId)

@@ -80,6 +80,10 @@ def write_named_files(df: DataFrame, path_col: str, text_col: str) -> DataFrame:
     """
     import pandas as pd
 
+    from calltrail.session import ship_package
+
+    ship_package(df.sparkSession)
+
     def write(batches):
         import uuid
 
@@ -88,8 +92,11 @@ def write_named_files(df: DataFrame, path_col: str, text_col: str) -> DataFrame:
         for pdf in batches:
             sizes = []
             for target, text in zip(pdf[path_col], pdf[text_col]):
-                filesystem, path = pafs.FileSystem.from_uri(target) if "://" in target else (
-                    pafs.LocalFileSystem(), target)
+                if "://" in target:
+                    filesystem, path = pafs.FileSystem.from_uri(target)
+                else:
+                    # Plain paths and Hadoop-style "file:/..." paths are local.
+                    filesystem, path = pafs.LocalFileSystem(), target.removeprefix("file:")
                 parent, _, name = path.rpartition("/")
                 filesystem.create_dir(parent, recursive=True)
                 tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"

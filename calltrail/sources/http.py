@@ -154,4 +154,7 @@ class CallApiDataSource(DataSource):
 
 def register(spark) -> None:
     """Make ``format("callapi")`` available in this session."""
+    from calltrail.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(CallApiDataSource)
