@@ -70,8 +70,8 @@ def month_start(label) -> Column:
     """An unpadded ``yyyy-M`` label back to midnight on the first of the month."""
     label = _col(label)
     parts = F.split(label, "-", 2)
-    year = F.element_at(parts, 1).try_cast("int")
-    month = F.element_at(parts, 2).try_cast("int")
+    year = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
     ok = label.rlike(r"^[0-9]{1,4}-[0-9]{1,2}$") & month.between(1, 12)
     return F.when(ok, F.make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
 

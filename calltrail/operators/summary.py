@@ -44,8 +44,8 @@ def publishing_order(df: DataFrame) -> list:
     the order is total.
     """
     parts = F.split(F.col(S.YEAR_MONTH), "-", 2)
-    year = F.element_at(parts, 1).try_cast("int")
-    month = F.element_at(parts, 2).try_cast("int")
+    year = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
     return [year.asc_nulls_first(), month.asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in S.DIMENSIONS
     ]

@@ -36,9 +36,9 @@ def plan_windows(runs: DataFrame, start: str, run_date_col: str = "run_date",
         lambda i: F.struct(
             i.alias("window_no"),
             F.when((k < 2) | (i == 1), F.col("__start"))
-             .otherwise(F.date_add(F.element_at("__ends", i), 1)).alias("window_start"),
+             .otherwise(F.date_add(F.try_element_at(F.col("__ends"), i), 1)).alias("window_start"),
             F.when((k < 2) | (i + 1 == k), F.col("__run"))
-             .otherwise(F.element_at("__ends", i + 1)).alias("window_end"),
+             .otherwise(F.try_element_at(F.col("__ends"), i + 1)).alias("window_end"),
         ),
     )
     return with_ends.where(F.col("__run").isNotNull()).select(*keys, F.inline(windows)).select(
