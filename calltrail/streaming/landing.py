@@ -1,46 +1,57 @@
 """First-landing de-duplication, correction alerts and daily counts.
 
-One stateful streaming aggregation keeps, per distinct record (the 17 call
-fields), the smallest ``(load_batch, loaded_at)`` seen.  In update mode each
-micro-batch reports the records it touched; those whose first extract is
-newer than every extract of earlier micro-batches are new records.  Landing
-folders deliver extracts in order, so this is exact.  The new records of a
-micro-batch are written once, keyed by the micro-batch id, and feed the
-alert and count outputs.
+``FirstSeenJob`` is one stateful streaming aggregation keeping, per key, the
+smallest ``(load_batch, loaded_at)`` seen.  In update mode each micro-batch
+reports the keys it touched; those whose first extract is newer than every
+extract of earlier micro-batches are new keys.  Landing folders deliver
+extracts in order, so this is exact.  New keys are written once per
+micro-batch (keyed by the micro-batch id, so a replay rewrites the same
+partition) and handed to hooks that only look at that micro-batch's rows.
+
+* First landing: keys are the 17 call fields.
+* Daily counts: records per day come from new records, events per day from a
+  second first-seen stream keyed by (day, event number); both write per-day
+  increments, summed when read.
+* Correction alerts: ``applyInPandasWithState`` keyed by event number keeps
+  the event's first extract and the hashes of the records seen, and emits an
+  alert for a new record of an event already landed earlier.
+
+All keyed state lives in the state store (RocksDB), never in scans of the
+stored outputs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from calltrail import schema as S
-from calltrail.functions.times import parse_time, year_month_label
+from calltrail.functions.times import parse_time
 from calltrail.sinks.partitioned import PartitionedTable
 from calltrail.streaming.sources import landed_stream, run_until_done
 
 BATCH = "micro_batch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-NEW_RECORD_SCHEMA = T.StructType(
-    S.CALL_SCHEMA.fields
-    + [T.StructField("first_load_batch", T.LongType()), T.StructField("first_loaded_at", T.TimestampType()),
-       T.StructField(BATCH, T.LongType(), False)])
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("max_first_load_batch", T.LongType()), T.StructField(BATCH, T.LongType(), False)])
 
 ALERT_SCHEMA = T.StructType([
     T.StructField(S.KEY, T.StringType()), T.StructField(S.CREATE, T.StringType()),
     T.StructField("district", T.StringType()), T.StructField("load_batch", T.LongType()),
-    T.StructField("first_seen_batch", T.LongType()), T.StructField(BATCH, T.LongType(), False)])
+    T.StructField("first_seen_batch", T.LongType())])
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("max_first_load_batch", T.LongType()), T.StructField(BATCH, T.LongType(), False)])
+ALERT_STATE_SCHEMA = T.StructType([
+    T.StructField("first_seen_batch", T.LongType()), T.StructField("records", T.ArrayType(T.StringType()))])
 
-DAY_COUNT_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("records", T.LongType()),
-    T.StructField("events", T.LongType()), T.StructField("__month", T.StringType(), False)])
+INCREMENT_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("added", T.LongType()),
+    T.StructField(BATCH, T.LongType(), False)])
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -51,94 +62,145 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-class FirstLandingJob:
-    """Streaming job writing each distinct record once, at its first landing."""
+def record_hash() -> F.Column:
+    """SHA-256 of the 17 call fields (NULL distinct from any text)."""
+    return F.sha2(F.to_json(F.array(*[F.col(c) for c in S.CALL_FIELDS])), 256)
 
-    def __init__(self, work_dir: str):
+
+class FirstSeenJob:
+    """Streaming job writing each distinct key once, in the micro-batch of its first extract."""
+
+    def __init__(self, work_dir: str, keys: Sequence[str], name: str,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None):
         work_dir = work_dir.rstrip("/")
-        self.checkpoint = f"{work_dir}/_checkpoint"
-        self.records = PartitionedTable(f"{work_dir}/first_landing", BATCH, NEW_RECORD_SCHEMA)
+        self.keys = list(keys)
+        self.prepare = prepare or (lambda df: df)
+        self.checkpoint = f"{work_dir}/_checkpoint_{name}"
+        self.table: PartitionedTable | None = None
+        self.path = f"{work_dir}/{name}"
         # One row per micro-batch: the newest first extract emitted up to it.
-        self.progress = PartitionedTable(f"{work_dir}/progress", BATCH, PROGRESS_SCHEMA)
+        self.progress = PartitionedTable(f"{work_dir}/_progress_{name}", BATCH, PROGRESS_SCHEMA)
         self.hooks: list[Callable[[DataFrame, int], None]] = []
 
-    def previous_records(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return self.records.read(spark).where(F.col(BATCH) < batch_id)
-
     def _emit(self, touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
         prior = self.progress.read(spark).where(F.col(BATCH) < batch_id)
         prev_max = prior.agg(F.max("max_first_load_batch")).first()[0]
         first = F.col("__first")
         new = touched.where(first["load_batch"] > F.lit(-1 if prev_max is None else prev_max)).select(
-            *S.CALL_FIELDS, first["load_batch"].alias("first_load_batch"),
+            *self.keys, first["load_batch"].alias("first_load_batch"),
             first["loaded_at"].alias("first_loaded_at"), F.lit(batch_id).cast("long").alias(BATCH))
+        if self.table is None:
+            self.table = PartitionedTable(self.path, BATCH, new.schema)
         marker = spark.createDataFrame([(batch_id,)], f"{BATCH} long")
-        self.records.replace_partitions(new, marker)
-        stored = self.records.read(spark).where(F.col(BATCH) == batch_id)
+        self.table.replace_partitions(new, marker)
+        stored = self.table.read(spark).where(F.col(BATCH) == batch_id)
         newest = stored.agg(F.max("first_load_batch")).first()[0]
         latest = max(v for v in (prev_max, newest, -1) if v is not None)
-        self.progress.replace_partitions(
-            spark.createDataFrame([(latest, batch_id)], PROGRESS_SCHEMA), marker)
+        self.progress.replace_partitions(spark.createDataFrame([(latest, batch_id)], PROGRESS_SCHEMA), marker)
         for hook in self.hooks:
             hook(stored, batch_id)
 
     def run(self, spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> None:
         use_rocksdb_state(spark)
-        stream = landed_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
-        firsts = stream.groupBy(*S.CALL_FIELDS).agg(F.min(F.struct("load_batch", "loaded_at")).alias("__first"))
+        stream = self.prepare(landed_stream(spark, landing_dir, files_per_trigger=files_per_trigger))
+        firsts = stream.groupBy(*self.keys).agg(F.min(F.struct("load_batch", "loaded_at")).alias("__first"))
         writer = firsts.writeStream.outputMode("update").foreachBatch(self._emit)
         run_until_done(writer, self.checkpoint)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self.records.read(spark).drop(BATCH)
+        if self.table is None:
+            self.table = PartitionedTable(self.path, BATCH, spark.read.parquet(self.path).schema)
+        return self.table.read(spark).drop(BATCH)
 
 
-def add_correction_alerts(job: FirstLandingJob, work_dir: str) -> PartitionedTable:
-    """Alert on new records of an event already landed by an earlier extract.
+class FirstLandingJob(FirstSeenJob):
+    """Each distinct call record once, with its first extract and landing time."""
 
-    Per touched event, the first extract seen is the smallest first extract
-    of its stored records (earlier micro-batches and this one).
-    """
-    alerts = PartitionedTable(f"{work_dir.rstrip('/')}/correction_alerts", BATCH, ALERT_SCHEMA)
+    def __init__(self, work_dir: str):
+        super().__init__(work_dir, S.CALL_FIELDS, "first_landing")
+
+
+def _alert_events(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per event: alert on records first seen now when the event landed earlier."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    first_seen, seen = (None, set())
+    if state.exists:
+        first_seen, records = state.get
+        seen = set(records)
+    batch_min = int(rows["load_batch"].min())
+    first_seen = batch_min if first_seen is None else min(int(first_seen), batch_min)
+    fresh = rows[~rows["record"].isin(seen)].sort_values(["load_batch", "loaded_at"])
+    firsts = fresh.drop_duplicates("record", keep="first")
+    alerts = firsts[firsts["load_batch"] > first_seen]
+    state.update((first_seen, sorted(seen | set(firsts["record"]))))
+    if len(alerts):
+        yield pd.DataFrame({
+            S.KEY: alerts[S.KEY], S.CREATE: alerts[S.CREATE], "district": alerts["district"],
+            "load_batch": alerts["load_batch"].astype("int64"),
+            "first_seen_batch": pd.Series([first_seen] * len(alerts), dtype="int64", index=alerts.index)})
+
+
+class CorrectionAlertJob:
+    """Alerts on landed records that change an event landed by an earlier extract."""
 
-    def hook(new: DataFrame, batch_id: int) -> None:
-        spark = new.sparkSession
-        keyed = new.where(F.col(S.KEY).isNotNull())
-        events = keyed.select(S.KEY).distinct()
-        history = job.records.read(spark).where(F.col(BATCH) <= batch_id).join(events, S.KEY, "left_semi")
-        first_seen = history.groupBy(S.KEY).agg(F.min("first_load_batch").alias("first_seen_batch"))
-        flagged = keyed.join(first_seen, S.KEY).where(F.col("first_seen_batch") < F.col("first_load_batch"))
-        out = flagged.select(S.KEY, S.CREATE, "district", F.col("first_load_batch").alias("load_batch"),
-                             "first_seen_batch", F.lit(batch_id).cast("long").alias(BATCH))
-        alerts.replace_partitions(out, spark.createDataFrame([(batch_id,)], f"{BATCH} long"))
+    def __init__(self, work_dir: str):
+        work_dir = work_dir.rstrip("/")
+        self.checkpoint = f"{work_dir}/_checkpoint_alerts"
+        self.path = f"{work_dir}/correction_alerts"
 
-    job.hooks.append(hook)
-    return alerts
+    def run(self, spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> None:
+        from calltrail.session import ship_package
 
+        use_rocksdb_state(spark)
+        ship_package(spark)
+        stream = landed_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
+        keyed = stream.where(F.col(S.KEY).isNotNull()).select(
+            S.KEY, S.CREATE, "district", "load_batch", "loaded_at", record_hash().alias("record"))
+        alerts = keyed.groupBy(S.KEY).applyInPandasWithState(
+            _alert_events, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        writer = alerts.writeStream.format("parquet").option("path", self.path).outputMode("append")
+        run_until_done(writer, self.checkpoint)
 
-def add_daily_counts(job: FirstLandingJob, work_dir: str) -> PartitionedTable:
-    """Per create day: distinct records and distinct events, updated in place.
+    def result(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ALERT_SCHEMA).parquet(self.path)
 
-    Only months holding a touched day are rewritten; their counts are
-    recomputed from the stored first-landing records of those months.
-    """
-    counts = PartitionedTable(f"{work_dir.rstrip('/')}/daily_counts", "__month", DAY_COUNT_SCHEMA)
 
-    def month_of(day: F.Column) -> F.Column:
-        return year_month_label(F.year(day), F.month(day))
+class DailyCountsJob:
+    """Distinct records and distinct events per create day, updated as extracts land."""
 
-    def hook(new: DataFrame, batch_id: int) -> None:
-        spark = new.sparkSession
+    def __init__(self, work_dir: str):
+        work_dir = work_dir.rstrip("/")
+        self.records = FirstSeenJob(work_dir, S.CALL_FIELDS, "records")
+        self.pairs = FirstSeenJob(work_dir, ["day", S.KEY], "day_events", prepare=self._day_events)
+        self.record_counts = PartitionedTable(f"{work_dir}/record_increments", BATCH, INCREMENT_SCHEMA)
+        self.event_counts = PartitionedTable(f"{work_dir}/event_increments", BATCH, INCREMENT_SCHEMA)
+        self.records.hooks.append(self._counter(self.record_counts, F.to_date(parse_time(S.CREATE))))
+        self.pairs.hooks.append(self._counter(self.event_counts, F.col("day")))
+
+    @staticmethod
+    def _day_events(stream: DataFrame) -> DataFrame:
         day = F.to_date(parse_time(S.CREATE))
-        months = new.where(day.isNotNull()).select(month_of(day).alias("__month")).distinct()
-        history = job.records.read(spark).where(F.col(BATCH) <= batch_id)
-        dated = history.select(S.KEY, day.alias("day")).where(F.col("day").isNotNull()).withColumn(
-            "__month", month_of(F.col("day")))
-        touched = dated.join(months, "__month", "left_semi")
-        recount = touched.groupBy("day", "__month").agg(
-            F.count(F.lit(1)).alias("records"), F.count_distinct(S.KEY).alias("events"))
-        counts.replace_partitions(recount.select("day", "records", "events", "__month"), months)
-
-    job.hooks.append(hook)
-    return counts
+        return stream.where(day.isNotNull() & F.col(S.KEY).isNotNull()).select(
+            day.alias("day"), S.KEY, "load_batch", "loaded_at")
+
+    @staticmethod
+    def _counter(table: PartitionedTable, day: F.Column):
+        def hook(new: DataFrame, batch_id: int) -> None:
+            spark = new.sparkSession
+            added = new.select(day.alias("day")).where(F.col("day").isNotNull()).groupBy("day").agg(
+                F.count(F.lit(1)).alias("added")).withColumn(BATCH, F.lit(batch_id).cast("long"))
+            table.replace_partitions(added, spark.createDataFrame([(batch_id,)], f"{BATCH} long"))
+        return hook
+
+    def run(self, spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> None:
+        self.records.run(spark, landing_dir, files_per_trigger)
+        self.pairs.run(spark, landing_dir, files_per_trigger)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        records = self.record_counts.read(spark).groupBy("day").agg(F.sum("added").alias("records"))
+        events = self.event_counts.read(spark).groupBy("day").agg(F.sum("added").alias("events"))
+        joined = records.join(events, "day", "full_outer")
+        zero = F.lit(0).cast("long")
+        return joined.select("day", F.coalesce("records", zero).alias("records"),
+                             F.coalesce("events", zero).alias("events"))

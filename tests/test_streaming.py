@@ -13,7 +13,7 @@ import pytest
 
 from calltrail import schema as S
 from calltrail.streaming.incremental import IncrementalSummaryJob
-from calltrail.streaming.landing import FirstLandingJob, add_correction_alerts
+from calltrail.streaming.landing import CorrectionAlertJob, DailyCountsJob, FirstLandingJob
 
 
 def _row(ev, create, district, batch, minute=0):
@@ -67,16 +67,22 @@ def test_incremental_summary_moves_and_removes_months(spark, landing):
 def test_first_landing_and_alerts_survive_restart(spark, landing):
     work = tempfile.mkdtemp(prefix="dedup-")
     job = FirstLandingJob(work)
-    alerts = add_correction_alerts(job, work)
+    alerts = CorrectionAlertJob(work)
+    counts = DailyCountsJob(work)
     _land(landing, 1, BATCHES[0])
     _land(landing, 2, BATCHES[1])
-    job.run(spark, landing, files_per_trigger=1)
+    for j in (job, alerts, counts):
+        j.run(spark, landing, files_per_trigger=1)
     _land(landing, 3, BATCHES[2])
-    job.run(spark, landing, files_per_trigger=1)
+    for j in (job, alerts, counts):
+        j.run(spark, landing, files_per_trigger=1)
     records = job.result(spark).collect()
     assert len(records) == 6
     e3 = [r for r in records if r[S.KEY] == "E3"]
     assert len(e3) == 1 and e3[0]["first_load_batch"] == 1
     assert e3[0]["first_loaded_at"] == dt.datetime(2020, 1, 2)
-    got = sorted((r[S.KEY], r["load_batch"], r["first_seen_batch"]) for r in alerts.read(spark).collect())
+    got = sorted((r[S.KEY], r["load_batch"], r["first_seen_batch"]) for r in alerts.result(spark).collect())
     assert got == [("E1", 2, 1), ("E2", 3, 1)]
+    days = {str(r["day"]): (r["records"], r["events"]) for r in counts.result(spark).collect()}
+    assert days == {"2019-10-01": (1, 1), "2019-10-05": (1, 1), "2019-11-01": (1, 1), "2019-12-01": (1, 1),
+                    "2019-12-02": (1, 0), "2019-10-06": (1, 1)}
