@@ -12,7 +12,9 @@ Options: ``url`` (the resource; ``file://`` folders hold page files named
 ``<start>_<end>_<offset>.json`` for offline use), ``time_col``
 (``create_time_incident``), ``start`` and ``end`` (inclusive dates; ``end``
 is required, there is no clock), ``page_size`` (50000), ``limit`` (stop
-after this many rows per window, for samples), ``timeout`` (seconds),
+after this many rows per window, for samples), ``single_window`` (``true``
+fetches the whole range as one window, e.g. with ``limit`` for a quick
+sample before a full extract), ``timeout`` (seconds),
 ``retries`` (3) and ``user_agent``.
 """
 
@@ -86,8 +88,11 @@ class CallApiReader(DataSourceReader):
         self.timeout = float(options.get("timeout", 60))
         self.retries = int(options.get("retries", 3))
         self.user_agent = options.get("user_agent", "calltrail")
+        self.single_window = options.get("single_window", "false").lower() == "true"
 
     def partitions(self):
+        if self.single_window:
+            return [FetchWindow(self.start.isoformat(), self.end.isoformat())]
         return [FetchWindow(a.isoformat(), b.isoformat()) for a, b in month_windows(self.start, self.end)]
 
     def _query(self, start: str, end: str, offset: int, size: int) -> str:
@@ -129,6 +134,7 @@ class CallApiReader(DataSourceReader):
                 raise FetchError(f"window {partition.start}..{partition.end}: body is not JSON") from exc
             if not isinstance(page, list):
                 raise FetchError(f"window {partition.start}..{partition.end}: {str(page)[:200]}")
+            page = page[:size]
             for record in page:
                 if not isinstance(record, dict):
                     raise FetchError(f"window {partition.start}..{partition.end}: record is not an object")

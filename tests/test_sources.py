@@ -47,6 +47,16 @@ def test_api_source_reads_pages_per_window(spark):
                     ("E5", None, None, "2019-03-01")]
 
 
+def test_api_source_single_window_sample(spark):
+    folder = tempfile.mkdtemp(prefix="pages-")
+    _pages(folder, {"2024-01-01_2024-12-31_0.json": json.dumps([{"event_number": f"E{i}"} for i in range(3)]),
+                    "2024-01-01_2024-12-31_3.json": json.dumps([{"event_number": "E9"}])})
+    register(spark)
+    df = (spark.read.format("callapi").option("url", f"file://{folder}").option("single_window", "true")
+          .option("start", "2024-01-01").option("end", "2024-12-31").option("limit", "2").load())
+    assert sorted(r["event_number"] for r in df.collect()) == ["E0", "E1"]
+
+
 def test_api_source_fails_on_error_object(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
     _pages(folder, {"2019-01-01_2019-01-20_0.json": '{"error": true, "message": "made up"}'})
