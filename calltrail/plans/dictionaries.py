@@ -11,6 +11,7 @@ from calltrail.operators import dictionary as D
 from calltrail.plans.publish import distinct_dimension_values
 from calltrail.session import run_dir
 from calltrail.sinks.collections import DocumentStore
+from calltrail.sinks.files import stage_table
 from calltrail.sources.tables import read_table
 
 
@@ -43,14 +44,26 @@ def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dictionary_drift(_current_values(spark, data_dir), published)
 
 
+def entry_key() -> F.Column:
+    """Document key of a dictionary entry: its column, id and value (NULL distinct from text)."""
+    return F.sha2(F.to_json(F.array(F.col("column_name"), F.col("id").cast("string"), F.col("value"))), 256)
+
+
 def stable_dictionary_upsert(spark: SparkSession, data_dir: str, store: DocumentStore | None = None) -> DataFrame:
-    """Merge current values into the published ids and store the merged dictionary.
+    """Merge current values into the published ids; insert only the new entries.
 
-    Existing ids never change; new values get fresh ids after the largest.
+    Existing ids never change: the dictionary store starts as the last
+    publication and receives only entries with fresh ids (after the
+    column's largest id), keyed so that a rerun inserts nothing twice.
+    Returns every current or published value with its id and status.
     """
     published = latest_published(spark, data_dir).select(
         F.col("collection").alias("column_name"), "id", "value")
     merged = D.stable_upsert(_current_values(spark, data_dir), published)
     store = store or DocumentStore(f"{run_dir(spark, 'dictionary_upsert')}/store")
-    store.replace(merged, "dictionary", partition_by=["column_name"])
-    return store.read(spark, "dictionary").select("column_name", "value", "id", "status")
+    staged = stage_table(merged, f"{store.root}_merged")
+    if not store.exists(spark, "dictionary"):
+        store.replace(published.withColumn("entry_key", entry_key()), "dictionary")
+    new = staged.where(F.col("status") == "new").select("column_name", "id", "value")
+    store.append_new(new.withColumn("entry_key", entry_key()), "dictionary", "entry_key")
+    return staged.select("column_name", "value", "id", "status")

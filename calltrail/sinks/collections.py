@@ -3,7 +3,7 @@
 A store is a root location plus a Spark data source format.  The default
 keeps each collection as a Parquet folder ``<root>/<collection>``; a
 document-database connector can be plugged in through ``fmt`` and
-``options`` (for example ``fmt="mongodb"`` with its connection options),
+``options`` (the connector's format name and its connection options),
 in which case the collection name is passed as the ``collection`` option.
 All writes run on executors.
 """

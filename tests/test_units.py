@@ -112,3 +112,17 @@ def test_daily_refresh_is_idempotent_and_replaces(spark, data_root):
     assert stored.count() == earlier.count() < len(first)
     months = [r[0] for r in stored.select(S.YEAR_MONTH).distinct().collect() if r[0]]
     assert all(int(m.split("-")[0]) <= 2022 for m in months)
+
+
+def test_dictionary_upsert_inserts_new_entries_once(spark, data_root):
+    from calltrail.plans import dictionaries
+    from calltrail.sinks.collections import DocumentStore
+
+    d = f"{data_root}/sf0.001"
+    store = DocumentStore(tempfile.mkdtemp(prefix="dict-store-"))
+    merged = dictionaries.stable_dictionary_upsert(spark, d, store)
+    first = store.read(spark, "dictionary").count()
+    dictionaries.stable_dictionary_upsert(spark, d, store)
+    assert store.read(spark, "dictionary").count() == first
+    published = dictionaries.latest_published(spark, d).count()
+    assert first == published + merged.where("status = 'new'").count()
