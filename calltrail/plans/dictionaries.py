@@ -61,7 +61,7 @@ def stable_dictionary_upsert(spark: SparkSession, data_dir: str, store: Document
         F.col("collection").alias("column_name"), "id", "value")
     merged = D.stable_upsert(_current_values(spark, data_dir), published)
     store = store or DocumentStore(f"{run_dir(spark, 'dictionary_upsert')}/store")
-    staged = stage_table(merged, f"{store.root}_merged")
+    staged = stage_table(merged, f"{run_dir(spark, 'dictionary_upsert')}/merged")
     if not store.exists(spark, "dictionary"):
         store.replace(published.withColumn("entry_key", entry_key()), "dictionary")
     new = staged.where(F.col("status") == "new").select("column_name", "id", "value")

@@ -63,7 +63,7 @@ def publish_dimension_dictionaries(spark: SparkSession, data_dir: str,
     """Build the id-from-0 dictionaries and publish them to the dictionary store."""
     store = store or DocumentStore(f"{run_dir(spark, 'dictionaries')}/store")
     dictionaries = published_dictionaries(summary_frame(spark, data_dir))
-    staged = stage_table(dictionaries, f"{store.root}_staged")
+    staged = stage_table(dictionaries, f"{run_dir(spark, 'dictionaries')}/staged")
     publish_dictionaries(staged, store)
     return staged
 
