@@ -71,7 +71,8 @@ def publish_dimension_dictionaries(spark: SparkSession, data_dir: str,
 def encode_summary_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary with the nine dimensions replaced by their ranked ids."""
     summary = staged_summary(spark, data_dir, "encode_summary")
-    dictionaries = ranked_dictionaries(summary)
+    # Stored once: the nine lookups read the finished dictionaries, not their numbering plan.
+    dictionaries = stage_table(ranked_dictionaries(summary), f"{run_dir(spark, 'encode_summary')}/dictionaries")
     encoded = D.encode_dimensions(summary, dictionaries, S.DIMENSIONS)
     return encoded.select(S.YEAR_MONTH, *[f"{d}_id" for d in S.DIMENSIONS], S.COUNT_MEASURE, *S.AVG_MEASURES)
 
