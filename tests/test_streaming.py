@@ -86,3 +86,38 @@ def test_first_landing_and_alerts_survive_restart(spark, landing):
     days = {str(r["day"]): (r["records"], r["events"]) for r in counts.result(spark).collect()}
     assert days == {"2019-10-01": (1, 1), "2019-10-05": (1, 1), "2019-11-01": (1, 1), "2019-12-01": (1, 1),
                     "2019-12-02": (1, 0), "2019-10-06": (1, 1)}
+
+
+def _responses(folder, part, rows):
+    schema = pa.schema([("response_id", pa.int64()), ("fetch_run", pa.int64()), ("run_date", pa.string()),
+                        ("window_start", pa.string()), ("window_end", pa.string()), ("request_query", pa.string()),
+                        ("attempt", pa.int32()), ("status_code", pa.int32()),
+                        ("received_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
+    path = os.path.join(folder, f"responses-{part:03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+    os.utime(path, (1_600_000_000 + part, 1_600_000_000 + part))
+
+
+def _attempt(rid, attempt, status, body, minute):
+    return {"response_id": rid, "fetch_run": 7, "run_date": "2019-02-10", "window_start": "2019-01-01",
+            "window_end": "2019-02-10", "request_query": "made-up", "attempt": attempt, "status_code": status,
+            "received_at": dt.datetime(2019, 2, 10, 1, minute, tzinfo=dt.timezone.utc), "body": body}
+
+
+def test_fetch_ingest_replaces_a_window_with_its_newest_good_attempt(spark, landing):
+    from calltrail.streaming.fetch import FetchIngestJob
+
+    work = tempfile.mkdtemp(prefix="fetch-")
+    job = FetchIngestJob(work)
+    # Made-up responses: an error, a good attempt, a cut-short body, then a newer good attempt.
+    _responses(landing, 1, [_attempt(1, 1, 500, '{"error": true}', 0),
+                            _attempt(2, 2, 200, '[{"event_number": "E1"}, {"event_number": "E2"}]', 1)])
+    job.run(spark, landing, files_per_trigger=1)
+    assert sorted(r[S.KEY] for r in job.result(spark).collect()) == ["E1", "E2"]
+    _responses(landing, 2, [_attempt(3, 3, 200, '[{"event_number": "E1"', 2)])
+    _responses(landing, 3, [_attempt(4, 4, 200, '[{"event_number": "E3", "priority": 2}]', 3)])
+    job.run(spark, landing, files_per_trigger=1)
+    got = [(r[S.KEY], r["priority"], r["fetch_run"]) for r in job.result(spark).collect()]
+    assert got == [("E3", "2", 7)]
+    rejected = sorted(r["response_id"] for r in job.rejected.read(spark).collect())
+    assert rejected == [1, 3]
