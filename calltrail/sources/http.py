@@ -16,6 +16,11 @@ after this many rows per window, for samples), ``single_window`` (``true``
 fetches the whole range as one window, e.g. with ``limit`` for a quick
 sample before a full extract), ``timeout`` (seconds),
 ``retries`` (3) and ``user_agent``.
+
+Filters on ``window_start``, ``window_end`` or the time column are pushed
+into the plan (with ``spark.sql.python.filterPushdown.enabled``): windows
+that cannot hold a matching row are not fetched at all.  Spark still
+applies the filters to the rows that are fetched.
 """
 
 from __future__ import annotations
@@ -27,7 +32,8 @@ import time
 import urllib.parse
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, GreaterThan, GreaterThanOrEqual,
+                                    InputPartition, LessThan, LessThanOrEqual)
 
 from calltrail.schema import CALL_FIELDS
 
@@ -89,11 +95,40 @@ class CallApiReader(DataSourceReader):
         self.retries = int(options.get("retries", 3))
         self.user_agent = options.get("user_agent", "calltrail")
         self.single_window = options.get("single_window", "false").lower() == "true"
+        self.bounds: list[tuple[str, str, str]] = []  # (column, operator, value) pushed by Spark
+
+    def pushFilters(self, filters):
+        comparisons = {EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<",
+                       LessThanOrEqual: "<="}
+        usable = {"window_start", "window_end", self.time_col}
+        for flt in filters:
+            op = comparisons.get(type(flt))
+            if op and len(flt.attribute) == 1 and flt.attribute[0] in usable and isinstance(flt.value, str):
+                self.bounds.append((flt.attribute[0], op, flt.value))
+            yield flt
+
+    def _may_match(self, start: str, end: str) -> bool:
+        """Whether a window can hold a row passing every pushed bound."""
+        for col, op, value in self.bounds:
+            if col == "window_start":
+                lo = hi = start
+            elif col == "window_end":
+                lo = hi = end
+            else:
+                # Create times of the window's rows lie between its first and last day.
+                lo, hi = start, f"{end}\uffff"
+            if (op == "=" and not lo <= value <= hi) or (op in (">", ">=") and hi < value) or (
+                    op == ">" and hi == value) or (op in ("<", "<=") and lo > value) or (op == "<" and lo == value):
+                return False
+        return True
 
     def partitions(self):
         if self.single_window:
-            return [FetchWindow(self.start.isoformat(), self.end.isoformat())]
-        return [FetchWindow(a.isoformat(), b.isoformat()) for a, b in month_windows(self.start, self.end)]
+            windows = [(self.start, self.end)]
+        else:
+            windows = month_windows(self.start, self.end)
+        return [FetchWindow(a.isoformat(), b.isoformat()) for a, b in windows
+                if self._may_match(a.isoformat(), b.isoformat())]
 
     def _query(self, start: str, end: str, offset: int, size: int) -> str:
         where = (f"{self.time_col}>='{start}T00:00:00.000' and "
@@ -163,4 +198,5 @@ def register(spark) -> None:
     from calltrail.session import ship_package
 
     ship_package(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(CallApiDataSource)

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from calltrail import schema as S
 from calltrail.operators.columns import arrange_columns, select_by_role, stringify_columns, union_batches
@@ -57,6 +58,20 @@ def test_api_source_single_window_sample(spark):
     assert sorted(r["event_number"] for r in df.collect()) == ["E0", "E1"]
 
 
+def test_api_source_prunes_windows_by_filter(spark):
+    folder = tempfile.mkdtemp(prefix="pages-")
+    # The first window answers with a made-up error: fetching it would fail the job.
+    _pages(folder, {"2019-01-01_2019-02-28_0.json": '{"error": true}',
+                    "2019-03-01_2019-04-15_0.json": json.dumps([{"event_number": "E3",
+                                                                 "create_time_incident": "2019-03-05T01:00:00.000"}])})
+    register(spark)
+    df = (spark.read.format("callapi").option("url", f"file://{folder}")
+          .option("start", "2019-01-01").option("end", "2019-04-15").load())
+    assert [r["event_number"] for r in df.where(F.col("window_start") >= "2019-03-01").collect()] == ["E3"]
+    late = df.where(F.col("create_time_incident") >= "2019-03-02")
+    assert [r["event_number"] for r in late.collect()] == ["E3"]
+
+
 def test_api_source_fails_on_error_object(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
     _pages(folder, {"2019-01-01_2019-01-20_0.json": '{"error": true, "message": "made up"}'})
