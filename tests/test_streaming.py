@@ -121,3 +121,24 @@ def test_fetch_ingest_replaces_a_window_with_its_newest_good_attempt(spark, land
     assert got == [("E3", "2", 7)]
     rejected = sorted(r["response_id"] for r in job.rejected.read(spark).collect())
     assert rejected == [1, 3]
+
+
+def test_incremental_summary_equals_full_refresh(spark, data_root):
+    from calltrail.plans.calls import raw_calls, summary_frame
+
+    d = f"{data_root}/sf0.001"
+    staged = tempfile.mkdtemp(prefix="staged-") + "/files"
+    raw_calls(spark, d).repartitionByRange(6, "load_batch").sortWithinPartitions("load_batch") \
+        .write.mode("overwrite").parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.startswith("part-") and f.endswith(".parquet"))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    job = IncrementalSummaryJob(tempfile.mkdtemp(prefix="incremental-"), republish=False)
+    for i, name in enumerate(parts):
+        os.link(os.path.join(staged, name), os.path.join(landing, name))
+        os.utime(os.path.join(landing, name), (1_600_000_000 + i, 1_600_000_000 + i))
+        if i in (2, len(parts) - 1):  # stop after three extracts, then restart
+            job.run(spark, landing, files_per_trigger=2)
+    incremental = job.result(spark)
+    full = summary_frame(spark, d)
+    assert incremental.exceptAll(full).count() == 0
+    assert full.exceptAll(incremental).count() == 0
