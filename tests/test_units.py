@@ -126,3 +126,17 @@ def test_dictionary_upsert_inserts_new_entries_once(spark, data_root):
     assert store.read(spark, "dictionary").count() == first
     published = dictionaries.latest_published(spark, d).count()
     assert first == published + merged.where("status = 'new'").count()
+
+
+def test_batched_delivery_hands_every_row_once(spark):
+    from calltrail.plans.publish import counting_handler, deliver_in_batches
+
+    df = spark.range(0, 257).select(F.col("id").cast("string").alias("k")).repartition(5)
+    handler, rows, batches = counting_handler(spark)
+    log = deliver_in_batches(df, handler, batch_size=10).collect()
+    assert sorted(r["k"] for r in log) == sorted(str(i) for i in range(257))
+    sizes = {}
+    for r in log:
+        sizes[r["batch_id"]] = sizes.get(r["batch_id"], 0) + 1
+    assert all(1 <= n <= 10 for n in sizes.values())
+    assert rows.value == 257 and batches.value == len(sizes)
