@@ -170,3 +170,17 @@ def response_time_outliers(spark: SparkSession, data_dir: str, q: float = 0.99)
         thresholds["priority"])
     return joined.where(F.col(ARRIVAL) > F.col("threshold")).select(
         "priority", "threshold", S.KEY, S.CREATE, ARRIVAL)
+
+
+ARRIVAL_TARGET_MINUTES = 10.0
+
+
+def arrival_within_target_by_district(spark: SparkSession, data_dir: str,
+                                      target_minutes: float = ARRIVAL_TARGET_MINUTES) -> DataFrame:
+    """Per district and month label: calls with a call-to-arrival time, those at or
+    under ``target_minutes``, and their share — a service-level compliance report."""
+    calls = with_year_month(_with_arrival(spark, data_dir))
+    grouped = calls.groupBy("district", S.YEAR_MONTH).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col(ARRIVAL) <= F.lit(target_minutes)).alias("within_target"))
+    return grouped.withColumn("share", F.col("within_target") / F.col("calls"))

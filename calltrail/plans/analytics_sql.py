@@ -69,3 +69,10 @@ SELECT CASE grouping(district, create_time_incident_year_month) WHEN 0 THEN 'dis
        avg(create_arrival_timedelta) AS avg_create_arrival
 FROM {_CLEAN} GROUP BY ROLLUP (district, create_time_incident_year_month)
 """
+
+ARRIVAL_WITHIN_TARGET_BY_DISTRICT_SQL = f"""
+SELECT district, create_time_incident_year_month, count(*) AS calls,
+  count(*) FILTER (WHERE create_arrival_timedelta <= 10.0) AS within_target,
+  count(*) FILTER (WHERE create_arrival_timedelta <= 10.0) / count(*) AS share
+FROM {_CLEAN} WHERE create_arrival_timedelta IS NOT NULL GROUP BY ALL
+"""
