@@ -11,10 +11,14 @@ from calltrail.operators.enrich import add_coordinates, add_durations, add_time_
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """Distinct call records, newest version of each event only (ties kept)."""
-    records = raw.select(*S.CALL_FIELDS)
-    latest = latest_per_key(records, S.KEY, S.CREATE)
-    return distinct_records(latest, S.CALL_FIELDS)
+    """Distinct call records, newest version of each event only (ties kept).
+
+    Records are made distinct first: the partial aggregate collapses exact
+    copies inside each task, so a record copied many times never reaches
+    the newest-version join as a hot key.
+    """
+    records = distinct_records(raw, S.CALL_FIELDS)
+    return latest_per_key(records, S.KEY, S.CREATE)
 
 
 def enrich_calls(df: DataFrame) -> DataFrame:
