@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltrail.llm.article_text import extract_articles
 from calltrail.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from calltrail.llm.byte_shards import shard_by_bytes
+from calltrail.llm.decontamination import flag_contaminated
 from calltrail.llm.line_cleaning import quality_verdicts
 from calltrail.llm.token_blocks import read_token_segments, write_token_segments
+from calltrail.llm.toxicity_chain import train_toxicity_chain
 from calltrail.llm.url_rules import mine_url_rules, url_verdicts
 from calltrail.session import run_dir
 
@@ -30,6 +33,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          "kept", "n_lines", "n_failed_lines")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low quality and toxicity of every document, predicted one after the other from the labelled documents."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = train_toxicity_chain(documents.join(labels, "doc_id"), ["low_quality", "toxic"])
+    return chain.score(documents).drop("text")
+
+
 def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE ids of every document and the text decoded from them, as counts and digests."""
     ranks = read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
@@ -39,6 +50,18 @@ def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_articles(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    return flag_contaminated(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"),
+                             spark.read.parquet(f"{data_dir}/benchmark.parquet")).drop("text")
+
+
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token ids of all documents in order, read the files back, and describe each document in them."""
     with open(_tokenizer_file("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as file:

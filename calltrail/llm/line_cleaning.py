@@ -121,4 +121,6 @@ def quality_verdicts(texts: DataFrame, text: str = "text", min_words: int = 10,
     """
     judged = clean_lines(text_statistics(texts, text), text, **rules)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.col("enough_left"))
+    judged = judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.col("enough_left"))
+    # Taken out of an array, the verdict is settled before anything filters on it; Spark would else judge each text again in the filter.
+    return judged.withColumn("kept", F.explode_outer(F.array("kept")))
