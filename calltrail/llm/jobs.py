@@ -11,7 +11,9 @@ from calltrail.llm.article_text import extract_articles
 from calltrail.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from calltrail.llm.byte_shards import shard_by_bytes
 from calltrail.llm.decontamination import flag_contaminated
+from calltrail.llm.jaccard_join import similar_groups
 from calltrail.llm.line_cleaning import quality_verdicts
+from calltrail.llm.suffix_dedup import remove_repeats
 from calltrail.llm.token_blocks import read_token_segments, write_token_segments
 from calltrail.llm.toxicity_chain import train_toxicity_chain
 from calltrail.llm.url_rules import mine_url_rules, url_verdicts
@@ -56,6 +58,17 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their word runs."""
+    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and a digest of the rest."""
+    cleaned = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items."""
     return flag_contaminated(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"),

@@ -84,9 +84,11 @@ class Hasher:
 
     def of(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash for each stretch from a start to its end."""
+        self._grow(len(sums))
         return mixed((sums[ends] - sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
 
     def grams(self, sums: np.ndarray, length: int) -> np.ndarray:
         """Hashes of the ``length`` bytes from every position on."""
+        self._grow(len(sums))
         n = max(0, len(sums) - length)
         return mixed((sums[length:] - sums[:n]) * self._inverse[:n])
