@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -46,19 +46,27 @@ class ByteBpe:
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._lengths = {rank: len(token) for rank, token in self._tokens.items()}
         self._packed = {rank: rank.to_bytes(4, "little") for rank in self._tokens}
-        #: The longest shorter token that a token starts with.
-        self._shorter = {rank: next(self._ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self._ranks)
-                         for rank, token in self._tokens.items() if any(token[:n] in self._ranks for n in range(1, len(token)))}
-        self._found = ahocorasick.Automaton()
-        for token, rank in self._ranks.items():
-            self._found.add_word(token, (len(token), rank))
-        self._found.make_automaton()
         self._pieces = regex.compile(pieces)
         self._space_beside_space = regex.compile(r"\s | \s|^ | $")
         self._adjacent = lru_cache(REMEMBERED)(self._adjacent_uncached)
         self._piece_ids = Memory(self._piece)
         self._after_space = Memory(lambda word: self._ids(" " + word))
 
+    @cached_property
+    def _shorter(self) -> dict[int, int]:
+        """The longest shorter token that a token starts with, if there is one."""
+        starts = {rank: next((self._ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self._ranks), None)
+                  for rank, token in self._tokens.items()}
+        return {rank: start for rank, start in starts.items() if start is not None}
+
+    @cached_property
+    def _found(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for token, rank in self._ranks.items():
+            automaton.add_word(token, (len(token), rank))
+        automaton.make_automaton()
+        return automaton
+
     def _merged(self, text: str) -> list[str]:
         """The merges themselves, for the few bytes of two tokens."""
         parts, rank_of = list(text), self._ranks.get
