@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.llm.tally import Tally, tally_hashes
-from calltrail.llm.textbytes import Chunk, Hasher, chunks
+from calltrail.llm.textbytes import Chunk, Hasher, chunks, mixed
 from calltrail.session import run_dir, ship_package
 
 #: Bytes of a repeated string, and of the gram that anchors it.
@@ -90,7 +90,7 @@ class _Anchored:
 
 def _anchor_hashes(chunk: Chunk) -> np.ndarray:
     found = _Anchored(chunk)
-    return found.grams[found.anchors()]
+    return mixed(found.grams[found.anchors()])  # anchors are small hashes; mixed again, they use all of the tally
 
 
 def _stretches(texts: DataFrame, tally: Tally) -> DataFrame:
@@ -103,7 +103,7 @@ def _stretches(texts: DataFrame, tally: Tally) -> DataFrame:
                 found = _Anchored(chunk)
                 starts, ends = found.stretches()
                 anchors = found.smallest[starts]
-                again = ~shared.value.is_single(anchors)
+                again = ~shared.value.is_single(mixed(anchors))
                 starts, ends, anchors = starts[again], ends[again], anchors[again]
                 text = np.searchsorted(chunk.offsets, starts, "right") - 1
                 yield pa.RecordBatch.from_arrays([
