@@ -3,8 +3,7 @@
 A single address can hold a large share of all calls, so nothing here
 partitions by the address alone.  Look-backs of a fixed length are cut into
 day buckets (each call also visits the next day's bucket), and bursts are
-built with session windows whose sessions are merged inside each task
-before the shuffle.
+built day by day and then joined across midnight.
 """
 
 from __future__ import annotations
@@ -41,10 +40,12 @@ def repeats_within(df: DataFrame, key: str, micros: str, lookback_micros: int) -
     home = df.withColumn("__bucket", day).withColumn("__home", F.lit(True))
     carry = df.withColumn("__bucket", day + 1).withColumn("__home", F.lit(False))
     both = home.unionByName(carry)
+    # The latest earlier row decides; a frame that only grows is computed in one pass.
     window = (Window.partitionBy(key, "__bucket").orderBy(F.col(micros))
-              .rangeBetween(-lookback_micros, -1))
-    counted = both.withColumn("__prior", F.count(F.lit(1)).over(window))
-    return counted.where("__home").withColumn("is_repeat", F.col("__prior") > 0).drop(
+              .rangeBetween(Window.unboundedPreceding, -1))
+    timed = both.withColumn("__prior", F.max(micros).over(window))
+    near = F.coalesce(F.col(micros) - F.col("__prior") <= lookback_micros, F.lit(False))
+    return timed.where("__home").withColumn("is_repeat", near).drop(
         "__bucket", "__home", "__prior")
 
 
@@ -56,9 +57,12 @@ def bursts(df: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
     ``previous + gap``; one extra microsecond makes a gap of exactly
     ``gap_minutes`` stay inside the burst.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     session = F.session_window(F.col(ts), f"{gap_minutes} minutes 1 microsecond")
-    return df.groupBy(key, session).agg(
-        F.min(ts).alias("burst_start"), F.max(ts).alias("burst_end"), F.count(F.lit(1)).alias("calls"),
-    ).drop("session_window")
+    pieces = df.groupBy(key, F.to_date(ts).alias("__day"), session).agg(
+        F.min(ts).alias("burst_start"), F.max(ts).alias("burst_end"), F.count(F.lit(1)).alias("calls"))
+    # Pieces of a day lie further apart than the gap, so their number depends on the days, not on the rows.
+    order = Window.partitionBy(key).orderBy("burst_start")
+    apart = F.coalesce(F.col("burst_start") > F.lag("burst_end").over(order) + F.expr(f"interval {gap_minutes} minutes"), F.lit(True))
+    numbered = pieces.withColumn("__new", apart.cast("int")).withColumn("__burst", F.sum("__new").over(order))
+    return numbered.groupBy(key, "__burst").agg(
+        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("calls").alias("calls")).drop("__burst")

@@ -65,14 +65,14 @@ def decimal_cell(text: Column | str, scale_digits: int = 2) -> Column:
     shifted = F.concat(F.when(whole == "", F.lit("0")).otherwise(whole),
                        F.rpad(F.substring(frac, 1, scale_digits), scale_digits, "0"))
     base = shifted.try_cast("decimal(38,0)")
-    rest_nonzero = F.substring(frac, scale_digits + 1, 1 << 20).rlike("[1-9]")
+    rest_nonzero = frac.rlike(f"^[0-9]{{{scale_digits}}}[0-9]*[1-9]")
     value = F.when(sign == "-", -base - F.when(rest_nonzero, 1).otherwise(0)).otherwise(base)
     return value.cast("long")
 
 
 def _is_nonzero_decimal(c: str) -> Column:
     col = F.col(c)
-    return col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$") & (col.try_cast("decimal(38,18)") != 0)
+    return col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$") & col.rlike("[1-9]")
 
 
 def geo_grid_call_density(spark: SparkSession, data_dir: str) -> DataFrame:

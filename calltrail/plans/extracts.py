@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,12 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def calls_in_date_range(spark: SparkSession, data_dir: str, day_range: tuple[str, str] = DATE_RANGE) -> DataFrame:
-    """Landed rows whose create time lies in ``[start, end + 1 day)``."""
-    raw = raw_calls(spark, data_dir)
+    """Landed rows whose create time lies in ``[start, end + 1 day)``.
+
+    Valid times sort as text, so plain text bounds let the scan skip row groups.
+    """
+    after = (dt.date.fromisoformat(day_range[1]) + dt.timedelta(days=1)).isoformat()
+    raw = raw_calls(spark, data_dir).where((F.col(S.CREATE) >= day_range[0]) & (F.col(S.CREATE) < after))
     return raw.where(in_day_range(parse_time(S.CREATE), *day_range))
 
 
@@ -121,7 +127,7 @@ def validation_reasons(df: DataFrame) -> F.Column:
 
     def bad_coordinate(c: str) -> F.Column:
         return F.col(c).isNotNull() & (
-            ~_is_decimal(c) | (F.col(c).try_cast("decimal(38,18)") == F.lit(0)))
+            ~_is_decimal(c) | ~F.col(c).rlike("[1-9]"))
 
     checks = [
         ("null_event_number", F.col(S.KEY).isNull()),

@@ -25,7 +25,6 @@ SEED = 42
 HOTSPOTS = 8
 HOLDOUT_PERCENT = 20
 FORECAST_MONTHS = 3
-HISTORY_MONTHS = 24
 
 
 def holdout_flag(seed: int = SEED, percent: int = HOLDOUT_PERCENT) -> F.Column:
@@ -80,32 +79,31 @@ def _categorical(cols: list[str]) -> tuple[list, list[str]]:
 def priority_prediction_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Multinomial logistic regression of priority on call type, time and place.
 
-    Trained on about 80 % of clean calls with a priority; the rest are
-    scored and returned with the predicted priority.
+    Trained on about 80 % of the clean calls with a priority; every clean call
+    is scored.  ``held_out`` marks the calls that the model has not seen, also those without a priority.
     """
-    calls = _call_features(clean_call_frame(spark, data_dir)).where(
-        F.col("priority").isNotNull() & F.col("hour").isNotNull())
-    calls = calls.fillna({"incident_type_id": "(none)", "district": "(none)", "beat": "(none)"})
+    calls = _call_features(clean_call_frame(spark, data_dir)).fillna(-1.0, ["hour", "weekday"]).fillna(
+        {"incident_type_id": "(none)", "district": "(none)", "beat": "(none)"})
+    calls = calls.withColumn("held_out", holdout_flag(seed) | F.col("priority").isNull())
     stages, vectors = _categorical(["incident_type_id", "district", "beat", "hour", "weekday"])
-    label = StringIndexer(inputCol="priority", outputCol="label", handleInvalid="skip")
     assembler = VectorAssembler(inputCols=vectors, outputCol="features")
     lr = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial")
-    held = holdout_flag(seed)
-    train = calls.where(~held).persist(StorageLevel.MEMORY_AND_DISK)
+    train = calls.where(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=[label, *stages, assembler, lr]).fit(train)
+        label = StringIndexer(inputCol="priority", outputCol="label").fit(train)
+        model = Pipeline(stages=[*stages, assembler, lr]).fit(label.transform(train))
     finally:
         train.unpersist()
-    labels = model.stages[0].labels
-    scored = model.transform(calls.where(held))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_priority", labels=labels).transform(scored)
+    named = IndexToString(inputCol="prediction", outputCol="predicted_priority", labels=label.labels).transform(model.transform(calls))
     return named.select(S.KEY, S.CREATE, "incident_type_id", "district", "priority", "predicted_priority",
-                        (F.col("priority") == F.col("predicted_priority")).alias("correct"))
+                        (F.col("priority") == F.col("predicted_priority")).alias("correct"), "held_out")
 
 
 def response_time_regression(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Linear model of call-to-arrival minutes; held-out residuals summarised per district.
+    """Linear model of call-to-arrival minutes; residuals of all calls per district.
 
+    Two models are trained, each on one half of the calls, and each predicts the
+    other half, so no residual comes from a call the model has seen.
     Features: priority, call type, beat, hour and weekday (one-hot).
     """
     calls = _call_features(clean_call_frame(spark, data_dir)).where(
@@ -114,13 +112,13 @@ def response_time_regression(spark: SparkSession, data_dir: str, seed: int = SEE
     stages, vectors = _categorical(["priority", "incident_type_id", "beat", "hour", "weekday"])
     assembler = VectorAssembler(inputCols=vectors, outputCol="features")
     lin = LinearRegression(labelCol="create_arrival_timedelta", maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    held = holdout_flag(seed)
-    train = calls.where(~held).persist(StorageLevel.MEMORY_AND_DISK)
+    half = holdout_flag(seed, 50)
+    calls = calls.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=[*stages, assembler, lin]).fit(train)
+        models = [Pipeline(stages=[*stages, assembler, lin]).fit(calls.where(side)) for side in (half, ~half)]
     finally:
-        train.unpersist()
-    scored = model.transform(calls.where(held)).withColumn(
+        calls.unpersist()
+    scored = models[0].transform(calls.where(~half)).unionByName(models[1].transform(calls.where(half))).withColumn(
         "residual", F.col("create_arrival_timedelta") - F.col("prediction"))
     return scored.groupBy("district").agg(
         F.count(F.lit(1)).alias("calls"),
@@ -131,24 +129,27 @@ def response_time_regression(spark: SparkSession, data_dir: str, seed: int = SEE
     )
 
 
-def monthly_call_forecast(spark: SparkSession, data_dir: str, horizon: int = FORECAST_MONTHS,
-                          history: int = HISTORY_MONTHS) -> DataFrame:
-    """Next ``horizon`` months of incidents per district from a linear trend.
-
-    Per district, ordinary least squares of monthly incidents on the month
-    index over the last ``history`` months with data (months without calls
-    count as 0), using the SQL regression aggregates; forecasts are clipped
-    at 0.
-    """
+def monthly_call_forecast(spark: SparkSession, data_dir: str, horizon: int = FORECAST_MONTHS) -> DataFrame:
+    """The ``horizon`` months after the last month with calls, per district, from a linear trend."""
     created = parse_time(S.CREATE)
     calls = clean_call_frame(spark, data_dir).where(created.isNotNull())
     month_idx = (F.year(created) * 12 + F.month(created) - 1).alias("month_idx")
-    monthly = calls.groupBy("district", month_idx).agg(F.count(S.KEY).alias("incidents"))
-    last = monthly.groupBy("district").agg(F.max("month_idx").alias("last_idx"))
-    # Dense month grid per district: the last ``history`` months, zero-filled.
-    grid = last.select("district", "last_idx", F.explode(F.sequence(
-        F.col("last_idx") - (history - 1), F.col("last_idx"))).alias("month_idx"))
-    filled = grid.join(monthly, ["district", "month_idx"], "left").fillna({"incidents": 0})
+    return linear_forecast(calls.groupBy("district", month_idx).agg(F.count(F.lit(1)).alias("incidents")), horizon)
+
+
+def linear_forecast(monthly: DataFrame, horizon: int) -> DataFrame:
+    """Forecast rows (district, month_idx, incidents), one for each month with calls.
+
+    Ordinary least squares on a district's whole history, from its first month to the last month of all
+    districts; months without calls count as 0.  Forecasts are clipped at 0.
+    """
+    last_idx = monthly.agg(F.max("month_idx")).first()[0]
+    first = monthly.groupBy("district").agg(F.min("month_idx").alias("first_idx"))
+    grid = first.select("district", F.lit(last_idx).cast("int").alias("last_idx"),
+                        F.explode(F.sequence("first_idx", F.lit(last_idx).cast("int"))).alias("month_idx"))
+    known = monthly.select(F.col("district").alias("__district"), F.col("month_idx").alias("__month"), "incidents")
+    filled = grid.join(known, grid["district"].eqNullSafe(known["__district"]) & (grid["month_idx"] == known["__month"]), "left").fillna(
+        {"incidents": 0})
     fit = filled.groupBy("district", "last_idx").agg(
         F.regr_slope("incidents", "month_idx").alias("slope"),
         F.regr_intercept("incidents", "month_idx").alias("intercept"),

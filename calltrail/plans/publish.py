@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from calltrail import schema as S
 from calltrail.functions.exact import int_div
@@ -49,13 +50,9 @@ def ranked_dimension_dictionary(spark: SparkSession, data_dir: str) -> DataFrame
     return ranked_dictionaries(summary_frame(spark, data_dir))
 
 
-def publish_dictionaries(dictionaries: DataFrame, store: DocumentStore, target: str = "dimensions") -> None:
-    """One collection per dimension, named after it; replaces the earlier set.
-
-    A single write partitioned by the dimension name, so every dimension's
-    entries land in their own collection folder and stale ones are removed.
-    """
-    store.replace(dictionaries.select("column_name", "id", "value"), target, partition_by=["column_name"])
+def publish_dictionaries(dictionaries: DataFrame, store: DocumentStore) -> None:
+    """One collection per dimension, named after it; replaces all earlier ones of the store."""
+    store.replace_all(dictionaries.select("column_name", "id", "value"), F.col("column_name"))
 
 
 def publish_dimension_dictionaries(spark: SparkSession, data_dir: str,
@@ -102,15 +99,13 @@ def assign_chunks(summary: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
         int_div(F.col("__position") - 1, F.lit(size)).cast("int").alias("chunk_id"), *S.SUMMARY_SCHEMA.names)
 
 
-def publish_chunks(chunked: DataFrame, store: DocumentStore, target: str = "summary_chunks") -> DataFrame:
-    """Write every chunk as its own target ``chunk_<id>`` in one job.
+CHUNK_SCHEMA = T.StructType([T.StructField("chunk_id", T.IntegerType()), *S.SUMMARY_SCHEMA.fields])
 
-    The whole chunk set is replaced, so a smaller republication leaves no
-    stale chunk and a rerun adds no duplicates.
-    """
-    named = chunked.withColumn("collection", F.concat(F.lit("chunk_"), F.col("chunk_id").cast("string")))
-    store.replace(named, target, partition_by=["collection"])
-    return chunked
+
+def publish_chunks(chunked: DataFrame, store: DocumentStore) -> DataFrame:
+    """Write every chunk as its own collection ``chunk_<id>``, replacing all earlier ones; returns the stored rows."""
+    store.replace_all(chunked, F.concat(F.lit("chunk_"), F.col("chunk_id").cast("string")))
+    return store.read_all(chunked.sparkSession, CHUNK_SCHEMA)
 
 
 def publish_summary_chunks(spark: SparkSession, data_dir: str, store: DocumentStore | None = None,
@@ -118,9 +113,7 @@ def publish_summary_chunks(spark: SparkSession, data_dir: str, store: DocumentSt
     """Cut the sorted summary into chunks and publish them, replacing the previous set."""
     store = store or DocumentStore(f"{run_dir(spark, 'summary_chunks')}/store")
     chunked = assign_chunks(summary_frame(spark, data_dir), size)
-    publish_chunks(chunked, store)
-    stored = store.read(spark, "summary_chunks")
-    return stored.select(F.col("chunk_id").cast("int"), *S.SUMMARY_SCHEMA.names)
+    return publish_chunks(chunked, store)
 
 
 def mapping_documents_of(dictionaries: DataFrame, bucket_size: int = MAPPING_BUCKET) -> DataFrame:

@@ -1,7 +1,7 @@
 """Named collections of documents, written and read through a Spark source.
 
 A store is a root location plus a Spark data source format.  The default
-keeps each collection as a Parquet folder ``<root>/<collection>``; a
+keeps each collection as a Parquet folder ``<root>/collection=<name>``; a
 document-database connector can be plugged in through ``fmt`` and
 ``options`` (the connector's format name and its connection options),
 in which case the collection name is passed as the ``collection`` option.
@@ -30,7 +30,7 @@ class DocumentStore:
         return self.fmt in _FILE_FORMATS
 
     def location(self, collection: str) -> str:
-        return f"{self.root.rstrip('/')}/{collection}"
+        return f"{self.root.rstrip('/')}/collection={collection}"
 
     def _writer(self, df: DataFrame, collection: str, mode: str):
         writer = df.write.format(self.fmt).mode(mode).options(**self.options)
@@ -72,6 +72,21 @@ class DocumentStore:
             writer = writer.partitionBy(*partition_by)
         self._save(writer, collection)
 
+    def replace_all(self, df: DataFrame, name: F.Column) -> None:
+        """Replace the whole store: each value of ``name`` becomes the name of a collection.
+
+        Files of all collections are written in one job, and collections that no longer exist go with it.
+        """
+        if self.file_based:
+            df.withColumn("collection", name).write.format(self.fmt).mode("overwrite").options(**self.options).partitionBy("collection").save(self.root)
+            return
+        for (collection,) in df.select(name).distinct().collect():
+            self.replace(df.where(name == collection), collection)
+
+    def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The documents of all collections of a file store; an empty store gives no rows."""
+        return spark.read.format(self.fmt).options(**self.options).schema(schema).load(self.root).select(*schema.names)
+
     def append_new(self, df: DataFrame, collection: str, key: str) -> None:
         """Append documents whose ``key`` is not stored yet.
 

@@ -50,10 +50,12 @@ class PartitionedTable:
 
     def read_partitions(self, spark: SparkSession, values: DataFrame) -> DataFrame:
         """Live rows of the partitions listed in ``values`` (one column named
-        like the partition column); the semi-join prunes partitions at run time."""
-        rows = self.read(spark)
-        return rows.join(values.select(self.partition_col).distinct(),
-                         rows[self.partition_col].eqNullSafe(values[self.partition_col]), "left_semi")
+        like the partition column).  The list is short, one entry per partition, and
+        becomes a filter, so only these partitions are read."""
+        listed = [r[0] for r in values.select(self.partition_col).distinct().collect()]
+        column = F.col(self.partition_col)
+        wanted = column.isin([v for v in listed if v is not None])
+        return self.read(spark).where(wanted | column.isNull() if None in listed else wanted)
 
     def replace_partitions(self, new_rows: DataFrame, touched: DataFrame) -> None:
         """Replace every partition in ``touched`` by its rows in ``new_rows``.

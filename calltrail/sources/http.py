@@ -175,7 +175,7 @@ class CallApiReader(DataSourceReader):
                     raise FetchError(f"window {partition.start}..{partition.end}: record is not an object")
                 yield tuple(_text(record.get(c)) for c in CALL_FIELDS) + (partition.start, partition.end)
             offset += len(page)
-            if len(page) < size:
+            if not page:  # a server may send fewer records than asked for before the last page
                 return
 
 

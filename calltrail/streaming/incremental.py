@@ -41,7 +41,9 @@ class IncrementalSummaryJob:
         # Raw rows are kept per micro-batch (rewritten whole if the batch is replayed).
         batch.write.mode("overwrite").parquet(f"{self.raw_path}/micro_batch={batch_id}")
         raw = spark.read.parquet(f"{self.raw_path}/micro_batch={batch_id}")
-        touched = self.versions.merge(raw)
+        # Listed before the state changes, and reused if this micro-batch is replayed after a stop.
+        touched = self.versions.touched_months(raw, f"{self.work_dir}/touched_months/micro_batch={batch_id}")
+        self.versions.merge(raw, touched)
         self.summary.refresh_months(self.versions, touched)
         if self.republish:
             summary = self.summary.read(spark)

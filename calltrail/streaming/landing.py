@@ -1,10 +1,10 @@
 """First-landing de-duplication, correction alerts and daily counts.
 
 ``FirstSeenJob`` is one stateful streaming aggregation keeping, per key, the
-smallest ``(load_batch, loaded_at)`` seen.  In update mode each micro-batch
-reports the keys it touched; those whose first extract is newer than every
-extract of earlier micro-batches are new keys.  Landing folders deliver
-extracts in order, so this is exact.  New keys are written once per
+smallest ``(load_batch, loaded_at)`` and the times of the first and the latest
+micro-batch that held it.  In update mode each micro-batch reports the keys it
+touched; a key is new when both times are the same.  An extract may thus be
+spread over any number of files and micro-batches.  New keys are written once per
 micro-batch (keyed by the micro-batch id, so a replay rewrites the same
 partition) and handed to hooks that only look at that micro-batch's rows.
 
@@ -38,9 +38,6 @@ from calltrail.streaming.sources import landed_stream, run_until_done
 BATCH = "micro_batch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("max_first_load_batch", T.LongType()), T.StructField(BATCH, T.LongType(), False)])
-
 ALERT_SCHEMA = T.StructType([
     T.StructField(S.KEY, T.StringType()), T.StructField(S.CREATE, T.StringType()),
     T.StructField("district", T.StringType()), T.StructField("load_batch", T.LongType()),
@@ -78,16 +75,12 @@ class FirstSeenJob:
         self.checkpoint = f"{work_dir}/_checkpoint_{name}"
         self.table: PartitionedTable | None = None
         self.path = f"{work_dir}/{name}"
-        # One row per micro-batch: the newest first extract emitted up to it.
-        self.progress = PartitionedTable(f"{work_dir}/_progress_{name}", BATCH, PROGRESS_SCHEMA)
         self.hooks: list[Callable[[DataFrame, int], None]] = []
 
     def _emit(self, touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
-        prior = self.progress.read(spark).where(F.col(BATCH) < batch_id)
-        prev_max = prior.agg(F.max("max_first_load_batch")).first()[0]
         first = F.col("__first")
-        new = touched.where(first["load_batch"] > F.lit(-1 if prev_max is None else prev_max)).select(
+        new = touched.where(F.col("__since") == F.col("__now")).select(
             *self.keys, first["load_batch"].alias("first_load_batch"),
             first["loaded_at"].alias("first_loaded_at"), F.lit(batch_id).cast("long").alias(BATCH))
         if self.table is None:
@@ -95,16 +88,16 @@ class FirstSeenJob:
         marker = spark.createDataFrame([(batch_id,)], f"{BATCH} long")
         self.table.replace_partitions(new, marker)
         stored = self.table.read(spark).where(F.col(BATCH) == batch_id)
-        newest = stored.agg(F.max("first_load_batch")).first()[0]
-        latest = max(v for v in (prev_max, newest, -1) if v is not None)
-        self.progress.replace_partitions(spark.createDataFrame([(latest, batch_id)], PROGRESS_SCHEMA), marker)
         for hook in self.hooks:
             hook(stored, batch_id)
 
     def run(self, spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> None:
         use_rocksdb_state(spark)
         stream = self.prepare(landed_stream(spark, landing_dir, files_per_trigger=files_per_trigger))
-        firsts = stream.groupBy(*self.keys).agg(F.min(F.struct("load_batch", "loaded_at")).alias("__first"))
+        # Within a micro-batch the current time is one value, and a replay sees the same one again.
+        firsts = stream.withColumn("__time", F.current_timestamp()).groupBy(*self.keys).agg(
+            F.min(F.struct("load_batch", "loaded_at")).alias("__first"),
+            F.min("__time").alias("__since"), F.max("__time").alias("__now"))
         writer = firsts.writeStream.outputMode("update").foreachBatch(self._emit)
         run_until_done(writer, self.checkpoint)
 

@@ -102,13 +102,15 @@ def test_encoding_keeps_every_row(spark):
 
 
 def test_daily_refresh_is_idempotent_and_replaces(spark, data_root):
+    from calltrail.sinks.collections import DocumentStore
+
     target = tempfile.mkdtemp(prefix="refresh-")
     d = f"{data_root}/sf0.001"
     first = refresh.run_daily_refresh(spark, d, target, "2027-01-08").collect()
     again = refresh.run_daily_refresh(spark, d, target, "2027-01-08").collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
     earlier = refresh.run_daily_refresh(spark, d, target, "2022-06-30")
-    stored = spark.read.parquet(f"{target}/published/summary_chunks")
+    stored = DocumentStore(f"{target}/published").read(spark, "chunk_0")
     assert stored.count() == earlier.count() < len(first)
     months = [r[0] for r in stored.select(S.YEAR_MONTH).distinct().collect() if r[0]]
     assert all(int(m.split("-")[0]) <= 2022 for m in months)
