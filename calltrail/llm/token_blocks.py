@@ -33,6 +33,8 @@ SEGMENT = 1 << 18
 #: Share of a block's ids that the packed width must hold.
 PACKED_SHARE = 0.9
 
+_MARKS = ".,;:!?#*$%&|<>()[]{}+=/-_~^@\\\""
+
 
 def _bits(values: np.ndarray) -> np.ndarray:
     """Bits that each value needs."""
@@ -117,8 +119,9 @@ class WordTokenizer:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _word(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():  # a mark after letters is a piece of its own
-            return self._words[word[:-1]] + self._words[word[-1]]
+        letters = word.rstrip(_MARKS)
+        if letters != word and letters.isalpha():  # marks after letters are a piece of their own
+            return self._words[letters] + self._words[word[len(letters):]]
         return self._ids(word).tobytes()
 
     def _learn(self, words: list[str]) -> None:
@@ -134,7 +137,7 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         # A text with markers of special tokens may hold one; the library finds them in the whole text.
         split = [None if "<|" in text else text.replace("\n", " ").split(" ") for text in texts]
-        fresh = {word.removesuffix(".").removesuffix(",") for words in split if words for word in words if word not in self._words}
+        fresh = {word.rstrip(_MARKS) for words in split if words for word in words if word not in self._words}
         if fresh := [word for word in fresh if word.isalpha() and word not in self._words]:
             self._learn(fresh)
         return [self._ids(text).tobytes() if words is None else b"".join(map(self._words.__getitem__, words))
