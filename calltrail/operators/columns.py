@@ -41,8 +41,3 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
-
-
-def preview(df: DataFrame, n: int, order: Sequence) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a top-k: each task keeps ``n`` rows)."""
-    return df.orderBy(*order).limit(n)

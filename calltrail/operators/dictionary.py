@@ -58,12 +58,6 @@ def first_element(c) -> Column:
     return F.try_element_at(col, F.lit(1)).cast("int")
 
 
-def first_field(c, field: str = "_1") -> Column:
-    """First field of a struct-encoded tuple as an int."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.getField(field).cast("int")
-
-
 def latest_run_entries(published: DataFrame, run_key: Column) -> DataFrame:
     """Entries of each collection's latest run, one row per distinct entry.
 

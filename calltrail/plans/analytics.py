@@ -10,11 +10,14 @@ from calltrail.functions.times import parse_time
 from calltrail.operators.summary import with_year_month
 from calltrail.operators.timing import bursts, epoch_micros, repeats_within
 from calltrail.plans.calls import clean_call_frame
+from calltrail.session import run_dir
+from calltrail.sinks.files import stage_table
 
 ARRIVAL = "create_arrival_timedelta"
 TOP_K = 10
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20190101
+BROADCAST_ROWS = 100_000
 DECIMAL_TEXT = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?$"
 
 
@@ -161,15 +164,18 @@ def stratified_call_sample(spark: SparkSession, data_dir: str, fraction: float =
 def response_time_outliers(spark: SparkSession, data_dir: str, q: float = 0.99) -> DataFrame:
     """Clean calls slower than the approximate ``q`` quantile of their priority.
 
-    Thresholds come from a mergeable quantile sketch per priority and are
-    joined back by priority (one row per priority value).
+    Thresholds come from a mergeable quantile sketch per priority.  The few
+    priorities are sent to the calls; should there ever be more than
+    ``BROADCAST_ROWS``, Spark chooses the join.  The cleaned columns are stored once for both uses.
     """
-    calls = _with_arrival(spark, data_dir)
-    thresholds = calls.groupBy("priority").agg(F.percentile_approx(ARRIVAL, q, 10000).alias("threshold"))
-    joined = calls.join(thresholds, calls["priority"].eqNullSafe(thresholds["priority"])).drop(
-        thresholds["priority"])
-    return joined.where(F.col(ARRIVAL) > F.col("threshold")).select(
-        "priority", "threshold", S.KEY, S.CREATE, ARRIVAL)
+    folder = run_dir(spark, "response_time_outliers")
+    calls = stage_table(_with_arrival(spark, data_dir).select("priority", S.KEY, S.CREATE, ARRIVAL), f"{folder}/calls")
+    thresholds = stage_table(calls.groupBy(F.col("priority").alias("__priority")).agg(
+        F.percentile_approx(ARRIVAL, q, 10000).alias("threshold")), f"{folder}/thresholds")
+    if thresholds.count() <= BROADCAST_ROWS:
+        thresholds = F.broadcast(thresholds)
+    slow = F.col("priority").eqNullSafe(F.col("__priority")) & (F.col(ARRIVAL) > F.col("threshold"))
+    return calls.join(thresholds, slow).select("priority", "threshold", S.KEY, S.CREATE, ARRIVAL)
 
 
 ARRIVAL_TARGET_MINUTES = 10.0

@@ -32,17 +32,6 @@ def build_clean_table(spark: SparkSession, events_path_dir: str, out_path: str)
     return write_parquet(clean_call_frame(spark, events_path_dir), out_path)
 
 
-def build_summary_table(spark: SparkSession, clean_path: str, out_path: str) -> str:
-    """Overwrite the summary table at ``out_path`` from a stored clean-call table.
-
-    The output path must differ from the input: the summary is read lazily
-    from it while being written.
-    """
-    if out_path.rstrip("/") == clean_path.rstrip("/"):
-        raise ValueError("the summary must be written to a path separate from its input")
-    return write_parquet(monthly_summary(read_parquet(spark, clean_path)), out_path)
-
-
 def latest_call_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of every event number, all ties kept, no other filter."""
     return latest_versions(raw_calls(spark, data_dir))

@@ -103,11 +103,6 @@ class DocumentStore:
         self._save(self._writer(df, collection, "append"), collection)
 
 
-def drop_store_id(df: DataFrame, id_col: str = "_id") -> DataFrame:
-    """Drop the store's own document id column when present."""
-    return df.drop(id_col) if id_col in df.columns else df
-
-
 def text_of_double(c) -> F.Column:
     """Shortest decimal text of a double, with at least one digit after the point.
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+from calltrail.session import run_dir
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Overwrite a Parquet dataset at ``path`` and return the path."""
@@ -14,9 +20,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
-    """Overwrite a JSON Lines folder; NULL fields are omitted from objects."""
-    df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+def write_json_lines(df: DataFrame, path: str, max_records: int = 0) -> str:
+    """Overwrite a JSON Lines folder, with at most ``max_records`` in a file if given; NULL fields are omitted from objects."""
+    df.write.mode("overwrite").option("ignoreNullFields", "true").option("maxRecordsPerFile", max_records).json(path)
     return path
 
 
@@ -68,13 +74,32 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged_rows(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` stored in a new folder of its own, which is removed again on leaving the block."""
+    spark = df.sparkSession
+    folder = run_dir(spark, job)
+    try:
+        yield stage_table(df, folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def qualified_path(target: str, root: str, working_dir: str) -> str:
+    """``target`` with its file system, found as Spark's reader does: a path without a scheme lies on the default one."""
+    if re.match("[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target
+    return root.rstrip("/") + target if target.startswith("/") else f"{working_dir.rstrip('/')}/{target}"
+
+
 def write_named_files(df: DataFrame, path_col: str, text_col: str) -> DataFrame:
     """Write each row's ``text_col`` to the file named by ``path_col``.
 
     For outputs whose file names are fixed by an upstream convention (one
     file per input part, same name), which Spark's writers cannot choose.
-    Each task writes its own rows through ``pyarrow.fs`` (local paths, HDFS
-    or object stores by URI), first to a hidden temporary name, then moved
+    Each task writes its own rows through ``pyarrow.fs`` to the file system on
+    which Spark would read the path, first to a hidden temporary name, then moved
     into place, so a retried task simply rewrites the same file.  Returns
     ``(path, bytes)`` per file written.
     """
@@ -83,6 +108,9 @@ def write_named_files(df: DataFrame, path_col: str, text_col: str) -> DataFrame:
     from calltrail.session import ship_package
 
     ship_package(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    default = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+    root, working_dir = default.getUri().toString(), default.getWorkingDirectory().toString()
 
     def write(batches):
         import uuid
@@ -92,11 +120,11 @@ def write_named_files(df: DataFrame, path_col: str, text_col: str) -> DataFrame:
         for pdf in batches:
             sizes = []
             for target, text in zip(pdf[path_col], pdf[text_col]):
-                if "://" in target:
-                    filesystem, path = pafs.FileSystem.from_uri(target)
+                full = qualified_path(target, root, working_dir)
+                if full.startswith("file:"):
+                    filesystem, path = pafs.LocalFileSystem(), "/" + full.removeprefix("file:").lstrip("/")
                 else:
-                    # Plain paths and Hadoop-style "file:/..." paths are local.
-                    filesystem, path = pafs.LocalFileSystem(), target.removeprefix("file:")
+                    filesystem, path = pafs.FileSystem.from_uri(full)
                 parent, _, name = path.rpartition("/")
                 filesystem.create_dir(parent, recursive=True)
                 tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"

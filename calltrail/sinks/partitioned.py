@@ -5,19 +5,18 @@ dynamic partition overwrite.  A partition that becomes empty cannot be
 cleared by writing rows, so it is replaced by a single tombstone row
 (``__tombstone = true``) that readers skip.  Every replacement is written
 from a staged copy in the shared folder, never straight from a plan that
-reads the table being overwritten.
+reads the table being overwritten; the copy is removed afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from calltrail.session import run_dir
+from calltrail.sinks.files import staged_rows
 
 TOMBSTONE = "__tombstone"
 
@@ -63,28 +62,16 @@ class PartitionedTable:
         Touched partitions without new rows get a tombstone.  ``new_rows``
         must only hold rows of touched partitions.
         """
-        spark = new_rows.sparkSession
         part = self.partition_col
         live = new_rows.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(TOMBSTONE, F.lit(False))
         touched_keys = touched.select(part).distinct()
-        filled = live.select(part).distinct()
-        empty = touched_keys.join(filled, touched_keys[part].eqNullSafe(filled[part]), "left_anti")
-        stones = empty.select(
-            *[(F.col(part) if f.name == part else F.lit(None).cast(f.dataType)).alias(f.name)
-              for f in self.schema.fields],
-            F.lit(True).alias(TOMBSTONE))
-        staged_path = f"{run_dir(spark, 'partition_stage')}/rows"
-        live.unionByName(stones).write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.schema(self._full_schema()).parquet(staged_path)
-        (staged.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(self.path))
-
-
-def month_key(label_col: str = "create_time_incident_year_month") -> F.Column:
-    """Partition value of a month label; NULL labels share one partition."""
-    return F.coalesce(F.col(label_col), F.lit("none"))
-
-
-def distinct_values_of(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
+        with staged_rows(live, "partition_rows") as rows, staged_rows(touched_keys, "partition_keys") as keys:
+            filled = rows.select(part).distinct()
+            empty = keys.join(filled, keys[part].eqNullSafe(filled[part]), "left_anti")
+            stones = empty.select(
+                *[(F.col(part) if f.name == part else F.lit(None).cast(f.dataType)).alias(f.name)
+                  for f in self.schema.fields],
+                F.lit(True).alias(TOMBSTONE))
+            (rows.unionByName(stones).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(part).parquet(self.path))

@@ -12,9 +12,9 @@ partition) and handed to hooks that only look at that micro-batch's rows.
 * Daily counts: records per day come from new records, events per day from a
   second first-seen stream keyed by (day, event number); both write per-day
   increments, summed when read.
-* Correction alerts: ``applyInPandasWithState`` keyed by event number keeps
-  the event's first extract and the hashes of the records seen, and emits an
-  alert for a new record of an event already landed earlier.
+* Correction alerts: keys are records and, beside them, their events, so a
+  micro-batch with a new record also reports the event's first extract; an
+  earlier one makes the record an alert.
 
 All keyed state lives in the state store (RocksDB), never in scans of the
 stored outputs.
@@ -22,30 +22,21 @@ stored outputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from calltrail import schema as S
 from calltrail.functions.times import parse_time
-from calltrail.sinks.partitioned import PartitionedTable
+from calltrail.sinks.files import staged_rows
+from calltrail.sinks.partitioned import TOMBSTONE, PartitionedTable
 from calltrail.streaming.sources import landed_stream, run_until_done
 
 BATCH = "micro_batch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField(S.KEY, T.StringType()), T.StructField(S.CREATE, T.StringType()),
-    T.StructField("district", T.StringType()), T.StructField("load_batch", T.LongType()),
-    T.StructField("first_seen_batch", T.LongType())])
-
-ALERT_STATE_SCHEMA = T.StructType([
-    T.StructField("first_seen_batch", T.LongType()), T.StructField("records", T.ArrayType(T.StringType()))])
-
 INCREMENT_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("added", T.LongType()),
     T.StructField(BATCH, T.LongType(), False)])
@@ -78,11 +69,14 @@ class FirstSeenJob:
         self.hooks: list[Callable[[DataFrame, int], None]] = []
 
     def _emit(self, touched: DataFrame, batch_id: int) -> None:
-        spark = touched.sparkSession
         first = F.col("__first")
-        new = touched.where(F.col("__since") == F.col("__now")).select(
+        self._store(touched.where(F.col("__since") == F.col("__now")).select(
             *self.keys, first["load_batch"].alias("first_load_batch"),
-            first["loaded_at"].alias("first_loaded_at"), F.lit(batch_id).cast("long").alias(BATCH))
+            first["loaded_at"].alias("first_loaded_at")), batch_id)
+
+    def _store(self, new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        new = new.withColumn(BATCH, F.lit(batch_id).cast("long"))
         if self.table is None:
             self.table = PartitionedTable(self.path, BATCH, new.schema)
         marker = spark.createDataFrame([(batch_id,)], f"{BATCH} long")
@@ -103,7 +97,7 @@ class FirstSeenJob:
 
     def result(self, spark: SparkSession) -> DataFrame:
         if self.table is None:
-            self.table = PartitionedTable(self.path, BATCH, spark.read.parquet(self.path).schema)
+            self.table = PartitionedTable(self.path, BATCH, spark.read.parquet(self.path).drop(TOMBSTONE).schema)
         return self.table.read(spark).drop(BATCH)
 
 
@@ -114,49 +108,27 @@ class FirstLandingJob(FirstSeenJob):
         super().__init__(work_dir, S.CALL_FIELDS, "first_landing")
 
 
-def _alert_events(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per event: alert on records first seen now when the event landed earlier."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    first_seen, seen = (None, set())
-    if state.exists:
-        first_seen, records = state.get
-        seen = set(records)
-    batch_min = int(rows["load_batch"].min())
-    first_seen = batch_min if first_seen is None else min(int(first_seen), batch_min)
-    fresh = rows[~rows["record"].isin(seen)].sort_values(["load_batch", "loaded_at"])
-    firsts = fresh.drop_duplicates("record", keep="first")
-    alerts = firsts[firsts["load_batch"] > first_seen]
-    state.update((first_seen, sorted(seen | set(firsts["record"]))))
-    if len(alerts):
-        yield pd.DataFrame({
-            S.KEY: alerts[S.KEY], S.CREATE: alerts[S.CREATE], "district": alerts["district"],
-            "load_batch": alerts["load_batch"].astype("int64"),
-            "first_seen_batch": pd.Series([first_seen] * len(alerts), dtype="int64", index=alerts.index)})
-
-
-class CorrectionAlertJob:
+class CorrectionAlertJob(FirstSeenJob):
     """Alerts on landed records that change an event landed by an earlier extract."""
 
     def __init__(self, work_dir: str):
-        work_dir = work_dir.rstrip("/")
-        self.checkpoint = f"{work_dir}/_checkpoint_alerts"
-        self.path = f"{work_dir}/correction_alerts"
-
-    def run(self, spark: SparkSession, landing_dir: str, files_per_trigger: int = 8) -> None:
-        from calltrail.session import ship_package
+        super().__init__(work_dir, [S.KEY, S.CREATE, "district", "record"], "correction_alerts", self._records_and_events)
 
-        use_rocksdb_state(spark)
-        ship_package(spark)
-        stream = landed_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
-        keyed = stream.where(F.col(S.KEY).isNotNull()).select(
-            S.KEY, S.CREATE, "district", "load_batch", "loaded_at", record_hash().alias("record"))
-        alerts = keyed.groupBy(S.KEY).applyInPandasWithState(
-            _alert_events, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        writer = alerts.writeStream.format("parquet").option("path", self.path).outputMode("append")
-        run_until_done(writer, self.checkpoint)
+    @staticmethod
+    def _records_and_events(stream: DataFrame) -> DataFrame:
+        """Each row once for its record and once, with nothing but the event number, for its event."""
+        record = F.struct(S.CREATE, "district", record_hash().alias("record"))
+        doubled = stream.where(F.col(S.KEY).isNotNull()).select(
+            S.KEY, "load_batch", "loaded_at", F.explode(F.array(record, F.lit(None))).alias("__of"))
+        return doubled.select(S.KEY, "__of.*", "load_batch", "loaded_at")
 
-    def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ALERT_SCHEMA).parquet(self.path)
+    def _emit(self, touched: DataFrame, batch_id: int) -> None:
+        with staged_rows(touched, "touched_records") as rows:
+            landed = F.col("__first.load_batch")
+            events = rows.where(F.col("record").isNull()).select(S.KEY, landed.alias("first_seen_batch"))
+            new = rows.where(F.col("record").isNotNull() & (F.col("__since") == F.col("__now")))
+            alerts = new.join(events, S.KEY).where(landed > F.col("first_seen_batch"))
+            self._store(alerts.select(S.KEY, S.CREATE, "district", landed.alias("load_batch"), "first_seen_batch"), batch_id)
 
 
 class DailyCountsJob:
