@@ -15,8 +15,10 @@ upper bits (u4); packed bits.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +113,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(file_text)
+        # Lower-case ASCII letters are a single piece that no normalizer changes; for them the merges alone are enough.
+        self._merges = Tokenizer.from_str(json.dumps(json.loads(file_text) | {"normalizer": None, "pre_tokenizer": None}))
         size = self._tokenizer.get_vocab_size()
         self._ends_word = np.array([(self._tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self._words = Memory(self._word)
@@ -126,18 +130,23 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words of letters together; each is one piece and ends with an end-of-word token."""
-        ids = self._ids(" ".join(words))
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) == len(words):  # else a letter was rewritten into several pieces: word by word then
-            room = self._words.room(len(words))
-            for word, start, end in zip(words[:room], [0, *ends.tolist()], ends.tolist()):
-                self._words[word] = ids[start:end].tobytes()
+        room = self._words.room(len(words))
+        plain = [word for word in words[:room] if word.isascii()]
+        others = [word for word in words[:room] if not word.isascii()]
+        lower = [word.lower() for word in plain]
+        for group, encoding in ((plain, self._merges.encode_batch_fast([lower], is_pretokenized=True, add_special_tokens=False)),
+                                (others, self._tokenizer.encode_batch_fast([" ".join(others)], add_special_tokens=False))):
+            ids = np.array(encoding[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):  # else a letter was rewritten into several pieces: word by word then
+                ids = ids.tobytes()
+                self._words.update((word, ids[start:end]) for word, start, end in zip(group, [0, *ends], ends))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         # A text with markers of special tokens may hold one; the library finds them in the whole text.
         split = [None if "<|" in text else text.replace("\n", " ").split(" ") for text in texts]
-        fresh = {word.rstrip(_MARKS) for words in split if words for word in words if word not in self._words}
+        fresh = {word.rstrip(_MARKS) for word in set(chain.from_iterable(filter(None, split))).difference(self._words)}
         if fresh := [word for word in fresh if word.isalpha() and word not in self._words]:
             self._learn(fresh)
         return [self._ids(text).tobytes() if words is None else b"".join(map(self._words.__getitem__, words))
