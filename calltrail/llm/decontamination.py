@@ -1,21 +1,24 @@
 """Find documents that hold passages of a benchmark, also when some words were replaced.
 
-Spaced seeds: a mask picks some of ten neighbouring words and ignores the rest,
-so a replaced word spoils only the masks that look at it.  The picked words are
-hashed at every position of the benchmark and at every fourth position of the
-documents, and joined; any overlap of 13 unchanged words has such a hit.  Around each hit the two texts are laid over
-each other and compared word by word.  Only DataFrame operations are used.
+Two texts are laid over each other where they share runs of a few words.  A
+replaced word spoils only the runs that hold it, so any overlap that is
+accepted at the end has a certain number of unspoilt runs at the same shift.
+Only shifts with so many are compared word by word, and none is missed.  Only
+DataFrame operations are used.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words a seed looks at (1) and ignores (0).
-MASKS = ("1110110111", "1101011011", "1011101101")
-_SPAN = 10
-_STEP = 4
+#: Items of fewer words are no evidence.
+_LEAST_WORDS = 10
+
+#: Words of a run at most: longer ones are rarer, but fewer stay whole.
+_RUN = 3
 
 #: The benchmark's seeds are sent to every executor up to this many rows (about 50 MB); beyond, Spark shuffles both sides.
 _BROADCAST_ROWS = 2_000_000
@@ -27,19 +30,18 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeds(rows: DataFrame, step: int) -> DataFrame:
-    """A row for each mask and every ``step``-th position of the array ``words``: ``seed``, ``at``."""
-    def picked(number: int, mask: str) -> str:
-        words = ", ".join(f"get(words, i + {k})" for k, sign in enumerate(mask) if sign == "1")
-        return f"transform(places, i -> xxhash64({number}, {words}))"
+def _whole_runs(words: int, alike: Fraction, run: int) -> int:
+    """How many runs are unspoilt at least when ``alike`` of the words agree."""
+    replaced = int(words * (1 - alike))
+    return words - run + 1 - run * replaced
+
 
+def _seeds(rows: DataFrame, run: int) -> DataFrame:
+    """A row for each run of the array ``words``: ``seed``, ``at``."""
     kept = [c for c in rows.columns if c != "words"]
-    places = f"if(size(words) < {_SPAN}, array(), sequence(0, size(words) - {_SPAN}, {step}))"
-    placed = rows.withColumn("places", F.expr(places))
-    seeds = placed.select(*kept, F.size("places").alias("n"), F.expr(
-        f"concat({', '.join(picked(i, mask) for i, mask in enumerate(MASKS))})").alias("seeds"))
-    return seeds.select(*kept, "n", F.posexplode_outer("seeds").alias("k", "seed")).where("seed is not null").select(
-        *kept, "seed", (F.col("k") % F.col("n") * step).alias("at"))
+    picked = ", ".join(f"get(words, i + {k})" for k in range(run))
+    seeds = F.expr(f"if(size(words) < {run}, array(), transform(sequence(0, size(words) - {run}), i -> xxhash64({picked})))")
+    return rows.select(*kept, F.posexplode(seeds).alias("at", "seed"))
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -50,12 +52,19 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "d
     neighbouring words agree in at least ``alike`` of their places; for shorter items the whole item counts.  Items
     of fewer than ten words are no evidence and are never reported.  NULL texts hold nothing.
     """
-    items = benchmark.select(F.col(item_key).alias("item"), _word_hashes(F.col(item_text)).alias("words")).distinct()
-    seeds = _seeds(items, 1).select("item", "seed", F.col("at").alias("item_at")).distinct()
+    share = Fraction(str(alike))
+    widths = range(min(window, _LEAST_WORDS), window + 1)
+    run = next((r for r in range(_RUN, 1, -1) if all(_whole_runs(w, share, r) > 0 for w in widths)), 1)
+    needed = F.element_at(F.array(*(F.lit(max(1, _whole_runs(w, share, run))) for w in range(1, window + 1))), F.least(F.lit(window), F.size("words")))
+
+    items = benchmark.select(F.col(item_key).alias("item"), _word_hashes(F.col(item_text)).alias("words")).distinct().where(
+        F.size("words") >= _LEAST_WORDS)
+    seeds = _seeds(items.withColumn("needed", needed), run).withColumnRenamed("at", "item_at")
     small = seeds.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    hits = _seeds(texts.select("key", _word_hashes(F.col("text")).alias("words")), _STEP).join(
-        F.broadcast(seeds) if small else seeds, "seed").select("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = _seeds(texts.select("key", _word_hashes(F.col("text")).alias("words")), run).join(
+        F.broadcast(seeds) if small else seeds, "seed").groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.count("*").alias("runs"), F.min("needed").alias("needed")).where("runs >= needed")
 
     hits = hits.select(F.col("key").alias("hit_key"), "item", "shift")
     laid = (texts.join(hits.groupBy("hit_key").agg(F.collect_list(F.struct("item", "shift")).alias("hits")),

@@ -1,3 +1,4 @@
+import random
 import re
 from html import unescape
 
@@ -32,6 +33,26 @@ def test_passages_with_replaced_words_are_found(spark):
     assert found == {1: [7], 2: [7], 3: [], 4: [], 5: [], None: [7], 6: []}
 
 
+def test_short_items_are_found_at_every_place_up_to_the_last_accepted_word(spark):
+    draw = random.Random(5)
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(10, 24)]
+    texts, expected = [], {}
+    for n, item in items:
+        for shift in range(4):
+            for extra in (0, 0, 0, 1):  # one more replaced word than accepted must not count
+                words = item.split()[:20]
+                for i in draw.sample(range(len(words)), len(words) // 5 + extra):
+                    words[i] = "other"
+                expected[len(texts)] = [] if extra else [n]
+                texts.append((len(texts), " ".join(["before"] * shift + words + ["after"] * 3)))
+        words = item.split()[:20]
+        spread = ["other" if i % 4 == 3 and i < 4 * (len(words) // 5) else w for i, w in enumerate(words)]
+        expected[len(texts)] = [n]
+        texts.append((len(texts), "before " + " ".join(spread)))
+    found = flag_contaminated(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: r.benchmark_items for r in found.collect()} == expected
+
+
 def test_chain_finds_toxic_texts_it_has_not_seen(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rows = documents.select("doc_id", "text").join(labels.withColumn("low", 1 - F.col("quality")), "doc_id")
