@@ -2,7 +2,7 @@
 
 Listed rules name a host and the start of a path.  For the other urls,
 FP-growth finds the combinations of url tokens that go with blocked pages;
-rules with enough support and confidence are matched through an inverted index
+rules with enough blocked pages, and far more than chance would give, are matched through an inverted index
 from token to rule.  Everything runs in DataFrame operations and Spark's own FP-growth.
 """
 
@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCKED = "<blocked>"
+
+#: Standard errors by which a rule must stand above the blocked share of all pages: among
+#: millions of combinations, hardly one gets there by chance.
+_ERRORS = 5
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,18 +55,27 @@ def url_tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(F.flatten(parts)), lambda token: ~token.endswith(":"))
 
 
-def mine_url_rules(labelled: DataFrame, url: str = "url", blocked: str = "blocked", min_support: float = 0.001,
-                   min_confidence: float = 0.8) -> DataFrame:
+def mine_url_rules(labelled: DataFrame, url: str = "url", blocked: str = "blocked", min_support: float = 0.0,
+                   min_confidence: float = 0.8, min_blocked: int = 10) -> DataFrame:
     """Token combinations that go with blocked urls: ``tokens``, ``confidence``, ``support``.
 
-    Rules below the support or the confidence are pruned, and so is a rule
-    whose confidence a rule with fewer of its tokens already reaches.
+    A rule needs ``min_blocked`` blocked urls, however large the table is, and ``min_support`` as a share of all urls if given.
+    It needs the confidence, and the lower bound of the confidence (Wilson's) must exceed the blocked share of all urls.
+    A rule whose confidence a rule with fewer of its tokens already reaches is pruned.
+    Many urls with the same dozens of tokens have very many combinations; a higher ``min_blocked`` or ``min_support`` then saves time.
     Urls or labels that are NULL are left out; without any there are no rules.
     """
     items = F.when(F.col(blocked), F.array_append(url_tokens(F.col(url)), F.lit(_BLOCKED))).otherwise(url_tokens(F.col(url)))
     baskets = labelled.where(F.col(url).isNotNull() & F.col(blocked).isNotNull()).select(items.alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    total, bad = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", _BLOCKED))).first()
+    support = min(1.0, max(min_support, (min_blocked - 0.5) / max(1, total)))
+    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
+    hits = F.round(F.col("support") * total)
+    n, z2 = hits / F.col("confidence"), _ERRORS ** 2
+    spread = F.sqrt(F.greatest(F.lit(0.0), F.col("confidence") * (1 - F.col("confidence"))) * n + z2 / 4)
+    lowest = (hits + z2 / 2 - _ERRORS * spread) / (n + z2)
     rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(_BLOCKED)))
+             .where((hits >= min_blocked) & (lowest > bad / max(1, total)))
              .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"))
     shorter = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("reached"))
     # A shorter rule lies in a longer one only if its first token does.

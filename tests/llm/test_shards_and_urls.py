@@ -1,3 +1,4 @@
+import random
 import re
 from collections import defaultdict
 
@@ -69,3 +70,17 @@ def test_mined_combinations_block_unseen_urls(spark):
     pages = spark.createDataFrame([("http://new.org/win/now/",), ("http://new.org/win/later/",), (None,)], "url string")
     assert {r.url: r.verdict for r in url_verdicts(pages, [], rules).collect()} == {
         "http://new.org/win/now/": "block", "http://new.org/win/later/": "allow", None: "allow"}
+
+
+def test_rules_hold_on_labels_they_have_not_seen(spark):
+    draw = random.Random(6)
+    for size in (600, 4000):
+        rows = []
+        for i in range(size):  # made-up pages: a quarter is blocked by chance, and nearly all with "bets"
+            bets = i % 20 < 2
+            words = [draw.choice("abcdefgh") + draw.choice("stuvw") for _ in range(3)] + ["bets"] * bets
+            rows.append((f"http://{draw.choice('abcdefgh')}.org/{'/'.join(words)}/{i}", draw.random() < (0.97 if bets else 0.25), bets, i % 40 < 20))
+        pages = spark.createDataFrame(rows, "url string, blocked boolean, bets boolean, seen boolean")
+        rules = mine_url_rules(pages.where("seen"))
+        found = url_verdicts(pages.where("not seen"), [], rules).groupBy("bets", "verdict").count().collect()
+        assert {(r.bets, r.verdict) for r in found} == {(True, "block"), (False, "allow")}
