@@ -4,9 +4,11 @@ A byte goes if some string of ``LENGTH`` bytes around it starts earlier too.
 Equal strings hold the same smallest 32-byte gram, their anchor, so only strings with
 one anchor need comparing; those around an anchor that occurs once are dropped at the start.
 The strings of neighbouring positions with one anchor form a stretch.  Equal
-stretches are merged, and the different stretches of an anchor meet in one task.
+stretches are merged, and the different stretches of an anchor meet in one task,
+unless they are many: the strings of a crowded anchor are dealt out one by one, and
+Spark finds the first place of each.
 
-There, a family of suffix arrays grows like a binary counter.  The stretches come in document
+In a task, a family of suffix arrays grows like a binary counter.  The stretches come in document
 order, in batches; each batch gets a suffix array, is scanned against the
 arrays of the earlier batches for strings they hold, and joins them; arrays of
 equal size are merged, so there are never more than the logarithm of their number.
@@ -35,6 +37,9 @@ _STRETCH, _BATCH = 128, 20_000
 #: Positions whose strings meet in one task, on average.
 _TASK = 400_000
 
+#: Strings of one anchor that a task takes at most: as many as it has on average. More are dealt out by the whole string.
+_CROWD = _TASK
+
 _HASHER = Hasher()
 
 
@@ -175,6 +180,25 @@ def _scanned(stretches: DataFrame) -> DataFrame:
     return stretches.mapInArrow(work, "anchor long, content long, low long, high long")
 
 
+def _dealt_out(stretches: DataFrame) -> DataFrame:
+    """Like ``_scanned``, for stretches in any order: each string is a row, and all but its first place came before.
+
+    Strings are told apart by 96 bits of hashes.  First places are found by partial
+    aggregation, so neither an anchor nor a string that is everywhere fills one task.
+    """
+    strings = stretches.select("anchor", "content", "key", "at", F.expr(
+        f"inline(transform(sequence(0, n - 1), i -> struct(i as i, substring(bytes, i + 1, {LENGTH}) as string)))"))
+    first = strings.groupBy(F.xxhash64("string").alias("a"), F.crc32("string").alias("b")).agg(
+        F.min(F.struct("key", (F.col("at") + F.col("i")).alias("place"), "anchor", "content", "i")).alias("first"))
+    fresh = first.groupBy("first.anchor", "first.content").agg(F.sort_array(F.collect_list("first.i")).alias("fresh"))
+    # What lies between two first places came before.
+    gaps = F.expr("inline(transform(sequence(0, size(edges) - 2), k -> struct("
+                  "cast(edges[k] + 1 as long) as low, cast(edges[k + 1] as long) as high)))")
+    return stretches.select("anchor", "content", "n").join(fresh, ["anchor", "content"], "left").select(
+        "anchor", "content", F.expr("concat(array(-1), coalesce(fresh, array()), array(n))").alias("edges")).select(
+        "anchor", "content", gaps).where("low < high")
+
+
 def repeated_ranges(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each key with repeats, the ranges of bytes to remove: ``key``, ``ranges`` (array of ``start``, ``end``; they may overlap)."""
     spark = texts.sparkSession
@@ -190,14 +214,21 @@ def repeated_ranges(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     contents = stored(places.groupBy("anchor", "content").agg(
         F.min(F.struct("key", "at", "n")).alias("first"), F.count("*").alias("copies"), F.max("periodic").alias("periodic")), "contents")
     # An anchor whose strings all lie in one stretch needs no scan, unless that stretch may repeat within itself.
-    several = contents.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1").select("anchor")
-    periodic = contents.where("periodic").select("anchor")
-    compared = stored(contents.join(several.union(periodic).distinct(), "anchor", "left_semi").select("anchor", "content", "first.*"), "compared")
-    tasks = 1 + (compared.agg(F.sum("n")).first()[0] or 0) // _TASK
-    cut = compared.join(named.where("text is not null"), "key").select(
-        "anchor", "content", "key", "at", "n",
-        F.expr(f"substring(cast(text as binary), cast(at as int) + 1, n + {LENGTH - 1})").alias("bytes"))
-    scanned = stored(_scanned(cut.repartition(tasks, "anchor").sortWithinPartitions("key", "at")), "scanned")
+    anchors = contents.groupBy("anchor").agg(F.count("*").alias("stretches"), F.max("periodic").alias("periodic"), F.sum("first.n").alias("strings"))
+    compared = stored(contents.select("anchor", "content", "first").join(
+        anchors.where("stretches > 1 or periodic").select("anchor", (F.col("strings") > _CROWD).alias("crowded")), "anchor").select(
+        "anchor", "content", "first.*", "crowded"), "compared")
+    sums = {r.crowded: r.n for r in compared.groupBy("crowded").agg(F.sum("n").alias("n")).collect()}
+
+    def cut(crowded: bool) -> DataFrame:
+        return compared.where(F.col("crowded") == crowded).join(named.where("text is not null"), "key").select(
+            "anchor", "content", "key", "at", "n",
+            F.expr(f"substring(cast(text as binary), cast(at as int) + 1, n + {LENGTH - 1})").alias("bytes"))
+
+    tasks = 1 + sums.get(False, 0) // _TASK
+    scanned = stored(_scanned(cut(False).repartition(tasks, "anchor").sortWithinPartitions("key", "at")), "scanned")
+    if True in sums:
+        scanned = scanned.union(stored(_dealt_out(stored(cut(True), "crowded")), "dealt-out"))
 
     # The first place of a stretch loses what the scan found; every other place loses all of it.
     later = places.join(contents.where("copies > 1").select("anchor", "content", "first"), ["anchor", "content"]).where(

@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from calltrail.llm import suffix_dedup
 from calltrail.llm.suffix_dedup import LENGTH, remove_repeats
 
 
@@ -38,6 +41,24 @@ def test_removed_bytes_equal_brute_force(spark, odd_texts, documents):
     assert found(spark, rows) == cleaned(rows)
 
 
+def test_an_anchor_with_many_strings_is_dealt_out(spark, monkeypatch):
+    draw, most, scan = random.Random(4), [], suffix_dedup._scanned
+
+    def watched(stretches):
+        most.append(stretches.groupBy("anchor").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] or 0)
+        return scan(stretches)
+
+    monkeypatch.setattr(suffix_dedup, "_scanned", watched)
+    monkeypatch.setattr(suffix_dedup, "_CROWD", 500, raising=False)
+    line = "".join(draw.choices("abcdefgh ", k=110))
+    rows = []
+    for i in range(80):  # made-up texts around one line, whole or cut, some with a period
+        before, after = ("".join(draw.choices("uvwxyz", k=draw.choice((1, 60)))) for _ in range(2))
+        rows.append((i, before + line[draw.choice((0, 0, 9)):] + after + "ab c" * draw.choice((0, 0, 40))))
+    assert found(spark, rows) == cleaned(rows)
+    assert max(most) <= 500
+
+
 def test_nothing_to_remove(spark):
     rows = [(1, None), (2, ""), (3, "short"), (4, "short")]
     assert found(spark, rows) == cleaned(rows)
