@@ -111,3 +111,14 @@ SELECT CASE WHEN in_b THEN bm ELSE am END AS create_time_incident_year_month,
   count(*) FILTER (WHERE in_a AND in_b AND same) AS unchanged
 FROM j GROUP BY 1
 """
+
+# When each clean record entered and left: the first landing of a greater create time of its event ends it.
+CLEAN_CALLS_VALIDITY_SQL = f"""
+WITH recs AS (SELECT {_FIELDS}, min(load_batch) AS valid_from FROM call_events GROUP BY ALL),
+lives AS (SELECT *, min(valid_from) OVER (PARTITION BY event_number ORDER BY create_time_incident DESC NULLS LAST
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS valid_to FROM recs)
+SELECT * FROM lives WHERE district IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)
+"""
+
+VERSIONED_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT DATE '{day}' AS run_date, * FROM ({summary_as_of_sql(day)})" for day in ("2022-12-31", "2026-12-31", "2027-01-08"))

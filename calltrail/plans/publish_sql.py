@@ -1,6 +1,6 @@
 """DuckDB statements of the dictionary and publishing jobs (test oracles)."""
 
-from calltrail.plans.calls_sql import CLEAN_CALLS_SQL, MONTHLY_SUMMARY_SQL
+from calltrail.plans.calls_sql import CLEAN_CALLS_SQL, MONTHLY_SUMMARY_SQL, summary_as_of_sql
 
 _LABELS = ["create_time_incident_year_month", "address_x", "disposition_text", "incident_type_id",
            "priority", "beat", "district", "cpd_neighborhood", "community_council_neighborhood", "coordinates"]
@@ -103,3 +103,14 @@ UNION ALL SELECT b.column_name, b.value,
   coalesce(mx.mx, -1) + row_number() OVER (PARTITION BY b.column_name ORDER BY b.value ASC NULLS LAST), 'new'
 FROM both_ b LEFT JOIN mx USING (column_name) WHERE is_cur AND NOT owns
 """
+
+
+def _manifest(day: str) -> str:
+    summary = f"({summary_as_of_sql(day)})"
+    chunks = f"SELECT (row_number() OVER (ORDER BY {_ORDER}) - 1) // 50000 AS chunk FROM {summary}"
+    return f"""SELECT DATE '{day}' AS run_date, 'summary' AS store, 'chunk_' || chunk AS collection, count(*) AS documents FROM ({chunks}) GROUP BY ALL
+        UNION ALL SELECT DATE '{day}', 'dictionaries', column_name, count(*) FROM ({_distinct(summary, _LABELS)}) GROUP BY ALL"""
+
+
+# What each publication leaves in the stores: chunks of 50,000 rows, and a document for each distinct label value.
+PUBLICATION_MANIFEST_SQL = " UNION ALL ".join(_manifest(day) for day in ("2027-01-08", "2022-12-31"))

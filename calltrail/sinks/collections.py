@@ -11,6 +11,7 @@ All writes run on executors.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,22 @@ class DocumentStore:
         """The documents of all collections of a file store; an empty store gives no rows."""
         return spark.read.format(self.fmt).options(**self.options).schema(schema).load(self.root).select(*schema.names)
 
+    def collections(self, spark: SparkSession) -> list[str]:
+        """The names of all collections that a file store holds."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(unquote(name.removeprefix("collection=")) for name in names if name.startswith("collection="))
+
+    def count_documents(self, spark: SparkSession) -> DataFrame:
+        """``collection`` and ``documents`` for each collection of a file store, all read by their names in one job."""
+        names = self.collections(spark)
+        if not names:
+            return spark.createDataFrame([], "collection string, documents long")
+        rows = spark.read.format(self.fmt).options(**self.options).option("basePath", self.root).load([self.location(name) for name in names])
+        return rows.groupBy(F.col("collection").cast("string").alias("collection")).agg(F.count("*").alias("documents"))
+
     def append_new(self, df: DataFrame, collection: str, key: str) -> None:
         """Append documents whose ``key`` is not stored yet.
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from calltrail import schema as S
 from calltrail.plans.fetch import window_extract
-from calltrail.sinks.partitioned import PartitionedTable
+from calltrail.sinks.switched import SwitchedTable
 from calltrail.sources import api
 from calltrail.streaming.sources import response_stream, run_until_done
 
@@ -33,9 +33,9 @@ class FetchIngestJob:
     def __init__(self, work_dir: str):
         work_dir = work_dir.rstrip("/")
         self.checkpoint = f"{work_dir}/_checkpoint"
-        self.responses = PartitionedTable(f"{work_dir}/responses", "fetch_run", S.API_RESPONSE_SCHEMA)
-        self.extract = PartitionedTable(f"{work_dir}/raw_extract", "fetch_run", EXTRACT_SCHEMA)
-        self.rejected = PartitionedTable(f"{work_dir}/rejected", "fetch_run", REJECTED_SCHEMA)
+        self.responses = SwitchedTable(f"{work_dir}/responses", "fetch_run", S.API_RESPONSE_SCHEMA)
+        self.extract = SwitchedTable(f"{work_dir}/raw_extract", "fetch_run", EXTRACT_SCHEMA)
+        self.rejected = SwitchedTable(f"{work_dir}/rejected", "fetch_run", REJECTED_SCHEMA)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
