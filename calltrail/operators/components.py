@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from calltrail.session import ensure_checkpoint_dir
 
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """For each node of the edges (a, b), the smallest node it is connected with: ``node``, ``group``.
 

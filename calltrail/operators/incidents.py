@@ -18,8 +18,8 @@ from calltrail.functions.times import parse_time
 from calltrail.operators.components import connected_groups
 from calltrail.operators.timing import epoch_micros
 
-#: Greatest distance in degrees and minutes between calls that are linked.
-DEGREES, MINUTES = "0.005", 30
+#: Linked calls are at most one part of a degree and so many minutes apart.
+PARTS_OF_DEGREE, MINUTES = 200, 30
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -30,20 +30,14 @@ def _coordinate(name: str) -> Column:
     return F.when(value != 0, value)
 
 
-def _cell(value: str, width: Column) -> Column:
-    """Number of the interval [n * width, (n + 1) * width) that a value lies in."""
-    return F.floor(F.col(value) / width).cast("long")
-
-
-def _links(calls: DataFrame, degrees: str, minutes: int) -> DataFrame:
+def _links(calls: DataFrame, parts: int, minutes: int) -> DataFrame:
     """Enough links between the event numbers of positioned calls to connect all that belong together: ``a``, ``b``."""
-    per_degree = F.lit(1) / F.lit(degrees).cast("decimal(10,6)")
     span = minutes * 60_000_000
     placed = calls.select(
         S.KEY, F.col("incident_type_id").alias("type"), _coordinate(S.LONGITUDE).alias("x"), _coordinate(S.LATITUDE).alias("y"),
         epoch_micros(parse_time(S.CREATE)).alias("t")).dropna()
-    # Multiplied, not divided: the products of these decimals are exact.
-    scale = F.lit(int(1 / float(degrees))).cast("decimal(6,0)")
+    # Distances are compared in parts of a degree: products of these decimals are exact.
+    scale = F.lit(parts).cast("decimal(9,0)")
     placed = placed.select("*", F.floor(F.col("x") * scale).cast("long").alias("i"), F.floor(F.col("y") * scale).cast("long").alias("j"),
                            F.expr(f"t div {span} - if(t % {span} < 0, 1, 0)").alias("k"))
     cell = ["type", "i", "j", "k"]
@@ -57,22 +51,21 @@ def _links(calls: DataFrame, degrees: str, minutes: int) -> DataFrame:
     seeking = places.select("*", F.inline(around)).select(
         "type", (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"), (F.col("k") + F.col("dk")).alias("k"),
         *(F.col(c).alias(f"__{c}") for c in ("x", "y", "first", "last", "head")))
-    far = F.lit(degrees).cast("decimal(10,6)")
-    near = ((F.abs(F.col("x") - F.col("__x")) <= far) & (F.abs(F.col("y") - F.col("__y")) <= far)
+    near = ((F.abs(F.col("x") - F.col("__x")) * scale <= 1) & (F.abs(F.col("y") - F.col("__y")) * scale <= 1)
             & (F.col("first") - F.col("__last") <= span) & (F.col("__first") - F.col("last") <= span))
     between = seeking.join(places, cell).where(near).select(F.col("__head").alias("a"), F.col("head").alias("b")).distinct()
     return inside.union(between)
 
 
-def link_incidents(calls: DataFrame, degrees: str = DEGREES, minutes: int = MINUTES) -> DataFrame:
+def link_incidents(calls: DataFrame, parts: int = PARTS_OF_DEGREE, minutes: int = MINUTES) -> DataFrame:
     """The incident of every event number: the smallest event number that is linked with it, and how many are.
 
     Calls of one type are linked when their create times lie at most ``minutes`` apart and both coordinates at most
-    ``degrees``, exactly; links chain.  A call without a valid time, type or position is linked by its event number only.
+    a degree divided by ``parts``, exactly; links chain.  A call without a valid time, type or position is linked by its event number only.
     Calls without an event number are left out.
     """
     calls = calls.where(F.col(S.KEY).isNotNull())
-    groups = connected_groups(_links(calls, degrees, minutes)).select(F.col("node").alias(S.KEY), "group")
+    groups = connected_groups(_links(calls, parts, minutes)).select(F.col("node").alias(S.KEY), "group")
     incidents = calls.select(S.KEY).distinct().join(groups, S.KEY, "left").select(S.KEY, F.coalesce("group", S.KEY).alias("incident"))
     sizes = incidents.groupBy("incident").agg(F.count("*").alias("reports"))
     return incidents.join(sizes, "incident").select(S.KEY, "incident", "reports")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calltrail import schema as S
+from calltrail.functions.addresses import normal_address
 from calltrail.functions.times import in_day_range, parse_time, utc_date, year_month_label
 from calltrail.operators.windows import plan_windows, tag_with_windows
 from calltrail.plans.calls import raw_calls
@@ -56,14 +57,6 @@ def code_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def normal_address(c) -> F.Column:
-    """Trimmed, inner white space collapsed to one space, upper-cased."""
-    col = F.col(c) if isinstance(c, str) else c
-    collapsed = F.regexp_replace(col, r"(?U)\s+", " ")
-    trimmed = F.regexp_replace(collapsed, r"^ | $", "")
-    return F.upper(trimmed)
-
-
 def address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses written in several forms differing only in case or spacing."""
     raw = raw_calls(spark, data_dir).where(F.col("address_x").isNotNull())

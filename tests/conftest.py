@@ -30,10 +30,11 @@ def spark():
     session.stop()
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, tables: list[str] = TABLES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    for t in tables:
+        path = f"{data_dir}/{t}.parquet"
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}{'/*.parquet' if os.path.isdir(path) else ''}'")
     return con
 
 
