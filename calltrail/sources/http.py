@@ -2,20 +2,23 @@
 
 ``spark.read.format("callapi")`` plans one input partition per month-sized
 date window (the same windows as ``operators.windows``) and fetches each
-window on an executor, page by page, with a status check, a timeout and a
-bounded number of retries.  Records are decoded against the declared
+window on an executor, page by page.  A page may hold fewer records than asked for, so
+only an empty page ends a window.  An error status, an error object or a body that was cut
+short is asked for again, a bounded number of times; then the task fails (and, after Spark's
+task retries, the job) instead of losing records.  Records are decoded against the declared
 all-string schema: absent keys are NULL, numbers keep their text, unknown
-keys are ignored.  An error object or a body that is not a JSON array fails
-the task (and, after Spark's task retries, the job) instead of being lost.
+keys are ignored.
 
-Options: ``url`` (the resource; ``file://`` folders hold page files named
-``<start>_<end>_<offset>.json`` for offline use), ``time_col``
+Options: ``url`` (the resource; a ``file://`` folder holds stored answers for offline use, named
+``<start>_<end>_<offset>.json``, and ``<start>_<end>_<offset>.<attempt>.json``, from 0, where an earlier attempt got another answer;
+a page without a file is an error), ``time_col``
 (``create_time_incident``), ``start`` and ``end`` (inclusive dates; ``end``
 is required, there is no clock), ``page_size`` (50000), ``limit`` (stop
 after this many rows per window, for samples), ``single_window`` (``true``
 fetches the whole range as one window, e.g. with ``limit`` for a quick
-sample before a full extract), ``timeout`` (seconds),
-``retries`` (3) and ``user_agent``.
+sample before a full extract), ``closing_rows`` (``true`` ends each complete window
+with a row without call fields whose ``window_records`` is the number of its records), ``timeout`` (seconds),
+``retries`` (3), ``retry_delay`` (seconds before the first retry, doubled each time, 1) and ``user_agent``.
 
 Filters on ``window_start``, ``window_end`` or the time column are pushed
 into the plan (with ``spark.sql.python.filterPushdown.enabled``): windows
@@ -27,7 +30,9 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import http.client
 import json
+import os
 import time
 import urllib.parse
 import urllib.request
@@ -93,6 +98,8 @@ class CallApiReader(DataSourceReader):
         self.limit = int(options["limit"]) if options.get("limit") else None
         self.timeout = float(options.get("timeout", 60))
         self.retries = int(options.get("retries", 3))
+        self.retry_delay = float(options.get("retry_delay", 1))
+        self.closing_rows = options.get("closing_rows", "false").lower() == "true"
         self.user_agent = options.get("user_agent", "calltrail")
         self.single_window = options.get("single_window", "false").lower() == "true"
         self.bounds: list[tuple[str, str, str]] = []  # (column, operator, value) pushed by Spark
@@ -136,47 +143,49 @@ class CallApiReader(DataSourceReader):
         return urllib.parse.urlencode({"$where": where, "$order": f"{self.time_col},:id",
                                        "$limit": size, "$offset": offset})
 
-    def _get(self, start: str, end: str, offset: int, size: int) -> str:
+    def _get(self, start: str, end: str, offset: int, size: int, attempt: int) -> str:
         if self.url.startswith("file://"):
-            path = f"{self.url[len('file://'):].rstrip('/')}/{start}_{end}_{offset}.json"
-            try:
-                with open(path, encoding="utf-8") as f:
-                    return f.read()
-            except FileNotFoundError:
-                return "[]"
+            page = f"{self.url[len('file://'):].rstrip('/')}/{start}_{end}_{offset}"
+            path = f"{page}.{attempt}.json"
+            with open(path if os.path.exists(path) else f"{page}.json", encoding="utf-8") as f:
+                return f.read()
         request = urllib.request.Request(f"{self.url}?{self._query(start, end, offset, size)}",
                                          headers={"User-Agent": self.user_agent})
+        with urllib.request.urlopen(request, timeout=self.timeout) as response:
+            if response.status != 200:
+                raise FetchError(f"status {response.status}")
+            return response.read().decode("utf-8")
+
+    def _page(self, start: str, end: str, offset: int, size: int) -> list[dict]:
+        """The records from ``offset`` on; repeated until the answer is whole."""
         for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(min(60, self.retry_delay * 2 ** (attempt - 1)))
             try:
-                with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                    return response.read().decode("utf-8")
-            except Exception:
-                if attempt == self.retries:
-                    raise
-                time.sleep(min(60, 2 ** attempt))
-        raise AssertionError("unreachable")
+                page = json.loads(self._get(start, end, offset, size, attempt))
+            except (OSError, ValueError, FetchError, http.client.HTTPException) as exc:
+                problem = repr(exc)
+                continue
+            if isinstance(page, list) and all(isinstance(record, dict) for record in page):
+                return page
+            problem = str(page)
+        raise FetchError(f"window {start}..{end}, from record {offset}: {problem[:200]}")
 
     def read(self, partition: FetchWindow):
-        offset = 0
+        offset, window = 0, (partition.start, partition.end)
+        count = (None,) if self.closing_rows else ()
         while True:
             size = self.page_size if self.limit is None else min(self.page_size, self.limit - offset)
             if size <= 0:
                 return
-            body = self._get(partition.start, partition.end, offset, size)
-            try:
-                page = json.loads(body)
-            except ValueError as exc:
-                raise FetchError(f"window {partition.start}..{partition.end}: body is not JSON") from exc
-            if not isinstance(page, list):
-                raise FetchError(f"window {partition.start}..{partition.end}: {str(page)[:200]}")
-            page = page[:size]
+            page = self._page(*window, offset, size)[:size]
+            if not page:
+                break
             for record in page:
-                if not isinstance(record, dict):
-                    raise FetchError(f"window {partition.start}..{partition.end}: record is not an object")
-                yield tuple(_text(record.get(c)) for c in CALL_FIELDS) + (partition.start, partition.end)
+                yield tuple(_text(record.get(c)) for c in CALL_FIELDS) + window + count
             offset += len(page)
-            if not page:  # a server may send fewer records than asked for before the last page
-                return
+        if self.closing_rows:
+            yield (None,) * len(CALL_FIELDS) + window + (offset,)
 
 
 class CallApiDataSource(DataSource):
@@ -187,7 +196,8 @@ class CallApiDataSource(DataSource):
         return "callapi"
 
     def schema(self) -> str:
-        return SCHEMA_DDL
+        closing = self.options.get("closing_rows", "false").lower() == "true"
+        return SCHEMA_DDL + ", window_records long" * closing
 
     def reader(self, schema) -> DataSourceReader:
         return CallApiReader(self.options)

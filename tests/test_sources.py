@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from calltrail import schema as S
 from calltrail.operators.columns import arrange_columns, select_by_role, stringify_columns, union_batches
+from calltrail.plans.fetch import MissingWindowError, fetch_history
 from calltrail.sources.files import read_json_arrays, read_json_lines
 from calltrail.sources.http import month_windows, register
 
@@ -35,6 +36,7 @@ def test_api_source_reads_pages_per_window(spark):
     _pages(folder, {
         "2019-01-01_2019-02-28_0.json": json.dumps([{"event_number": "E1", "priority": 1},
                                                     {"event_number": "E2", "extra": "x"}]),
+        "2019-01-01_2019-02-28_2.json": "[]", "2019-03-01_2019-04-15_3.json": "[]",
         "2019-03-01_2019-04-15_0.json": json.dumps([{"event_number": "E3", "district": "N/A"},
                                                     {"event_number": "E4"}]),
         "2019-03-01_2019-04-15_2.json": json.dumps([{"event_number": "E5", "closed_time_incident": "soon"}]),
@@ -63,7 +65,8 @@ def test_api_source_prunes_windows_by_filter(spark):
     # The first window answers with a made-up error: fetching it would fail the job.
     _pages(folder, {"2019-01-01_2019-02-28_0.json": '{"error": true}',
                     "2019-03-01_2019-04-15_0.json": json.dumps([{"event_number": "E3",
-                                                                 "create_time_incident": "2019-03-05T01:00:00.000"}])})
+                                                                 "create_time_incident": "2019-03-05T01:00:00.000"}]),
+                    "2019-03-01_2019-04-15_1.json": "[]"})
     register(spark)
     df = (spark.read.format("callapi").option("url", f"file://{folder}")
           .option("start", "2019-01-01").option("end", "2019-04-15").load())
@@ -82,6 +85,35 @@ def test_api_source_fails_on_error_object(spark):
         df.collect()
 
 
+@pytest.fixture
+def history():
+    """Made-up pages of one window: of different sizes, some after an error or a body that was cut short."""
+    folder = tempfile.mkdtemp(prefix="pages-")
+    record = lambda i, created: {"event_number": f"E{i}", "create_time_incident": created}
+    _pages(folder, {
+        "2019-01-01_2019-01-20_0.json": json.dumps([record(1, "2019-01-01T00:00:00.000"), record(2, "2019-01-20 23:59:59"), record(2, "2019-01-20 23:59:59")]),
+        "2019-01-01_2019-01-20_0.0.json": '{"error": true}', "2019-01-01_2019-01-20_0.1.json": '[{"event_number": "E1"',
+        "2019-01-01_2019-01-20_3.json": json.dumps([record(3, "2019-01-21T00:00:00.000"), record(4, "soon"), record(5, "2019-01-20T23:59:59.999")]),
+        "2019-01-01_2019-01-20_6.0.json": "[", "2019-01-01_2019-01-20_6.json": "[]"})
+    return folder
+
+
+def test_history_is_whole_whatever_the_pages(spark, history):
+    found = fetch_history(spark, f"file://{history}", "2019-01-20", retry_delay="0")
+    assert sorted((r.event_number, str(r.window_start), str(r.window_end)) for r in found.collect()) == [
+        (event, "2019-01-01", "2019-01-20") for event in ("E1", "E2", "E2", "E5")]
+
+
+def test_a_lost_page_or_window_fails_the_fetch(spark, history):
+    with pytest.raises(Exception, match="from record 0"):
+        fetch_history(spark, f"file://{history}", "2019-01-20", retry_delay="0", retries="1")
+    with pytest.raises(MissingWindowError):
+        fetch_history(spark, f"file://{history}", "2019-01-20", retry_delay="0", limit="4")
+    os.rename(f"{history}/2019-01-01_2019-01-20_3.json", f"{history}/elsewhere.json")
+    with pytest.raises(Exception, match="from record 3"):
+        fetch_history(spark, f"file://{history}", "2019-01-20", retry_delay="0")
+
+
 def test_json_lines_and_arrays(spark):
     folder = tempfile.mkdtemp(prefix="json-")
     os.makedirs(f"{folder}/lines")
