@@ -124,7 +124,8 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(_MARKS)
-        if letters != word and letters.isalpha():  # marks after letters are a piece of their own
+        # Marks after letters are a piece of their own, unless the normalizer ends the letters with a mark.
+        if letters != word and letters.isalpha() and (letters.isascii() or self._tokenizer.normalizer.normalize_str(letters).isalpha()):
             return self._words[letters] + self._words[word[len(letters):]]
         return self._ids(word).tobytes()
 

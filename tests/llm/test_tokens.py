@@ -8,7 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from calltrail.llm.byte_bpe import PIECES, decode_ids, encode_texts, read_ranks
-from calltrail.llm.token_blocks import Segment, pack_segment, read_token_segments, write_token_segments
+from calltrail.llm.token_blocks import Segment, WordTokenizer, pack_segment, read_token_segments, write_token_segments
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,11 @@ def test_empty_table(spark, folder):
     write_token_segments(empty, target, open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8").read(), end_id=2)
     assert read_token_segments(spark, target).count() == 0
     assert encode_texts(empty, {b"a": 0}).count() == 0
+
+
+def test_marks_after_any_letter_get_the_ids_of_the_library(folder):
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        ours, library = WordTokenizer(text := file.read()), Tokenizer.from_str(text)
+    chars = [chr(c) for c in range(0x80, 0x3000) if chr(c).isprintable()] + ["\u0958", "\u0130", "\ufb1d", "\U0001d15e"]
+    texts = [shape.format(c) for c in chars for shape in ("a{}.", "{}, b")]
+    assert ours.encode_all(texts) == [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
