@@ -1,10 +1,9 @@
 """Find documents that hold passages of a benchmark, also when some words were replaced.
 
-Two texts are laid over each other where they share runs of a few words.  A
-replaced word spoils only the runs that hold it, so any overlap that is
-accepted at the end has a certain number of unspoilt runs at the same shift.
-Only shifts with so many are compared word by word, and none is missed.  Only
-DataFrame operations are used.
+Fixed masks are laid over the words of both sides, at every position.  A mask looks at a few words, five by default, and ignores those between
+them, so replaced words there do no harm.  The masks are chosen so that however the allowed number of words is replaced, one of them
+still fits somewhere in the passage.  Where a document and a benchmark item agree under a mask, they are laid over each
+other and compared word by word.  Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Items of fewer words are no evidence.
-_LEAST_WORDS = 10
-
-#: Words of a run at most: longer ones are rarer, but fewer stay whole.
-_RUN = 3
+#: Families of masks, by the words that each looks at; the first that can miss no accepted overlap is used.
+MASKS = (((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 7)),
+         ((0, 1, 2, 4), (0, 1, 4, 5)),
+         ((0, 1, 3), (0, 2, 3)),
+         ((0, 2),),
+         ((0,),))
 
 #: The benchmark's seeds are sent to every executor up to this many rows (about 50 MB); beyond, Spark shuffles both sides.
 _BROADCAST_ROWS = 2_000_000
@@ -30,41 +30,56 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _whole_runs(words: int, alike: Fraction, run: int) -> int:
-    """How many runs are unspoilt at least when ``alike`` of the words agree."""
-    replaced = int(words * (1 - alike))
-    return words - run + 1 - run * replaced
+def least_spoiling(masks: tuple[tuple[int, ...], ...], width: int) -> int:
+    """How many of ``width`` words must be replaced at least so that no mask fits anywhere."""
+    reach = max(mask[-1] for mask in masks) + 1
+    least = {(): 0}  # by which of the last words are replaced
+    for _ in range(width):
+        more: dict[tuple[bool, ...], int] = {}
+        for last, replaced in least.items():
+            for new in (False, True):
+                seen = (*last, new)[-reach:]
+                if all(any(seen[at - mask[-1] - 1] for at in mask) for mask in masks if mask[-1] < len(seen)):
+                    more[seen] = min(more.get(seen, width + 1), replaced + new)
+        least = more
+    return min(least.values())
+
+
+def choose_masks(least_words: int, window: int, alike: float) -> tuple[tuple[int, ...], ...]:
+    """The masks that hit every overlap of ``least_words`` to ``window`` words of which a share of ``alike`` agree."""
+    share = Fraction(str(alike))
+    for masks in MASKS:
+        if all(least_spoiling(masks, width) > int(width * (1 - share)) for width in range(min(least_words, window), window + 1)):
+            return masks
+    raise ValueError("texts that agree in no word at all cannot be found")
 
 
-def _seeds(rows: DataFrame, run: int) -> DataFrame:
-    """A row for each run of the array ``words``: ``seed``, ``at``."""
+def _seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """A row for each mask at each place of the array ``words`` where it fits: ``seed``, ``at``."""
     kept = [c for c in rows.columns if c != "words"]
-    picked = ", ".join(f"get(words, i + {k})" for k in range(run))
-    seeds = F.expr(f"if(size(words) < {run}, array(), transform(sequence(0, size(words) - {run}), i -> xxhash64({picked})))")
-    return rows.select(*kept, F.posexplode(seeds).alias("at", "seed"))
+    hashed = [f"transform(words, (word, i) -> if(i + {mask[-1]} < size(words), xxhash64({number}, "
+              f"{', '.join(f'get(words, i + {at})' for at in mask)}), null))" for number, mask in enumerate(masks)]
+    seeds = rows.select(*kept, F.size("words").alias("__n"), F.posexplode(F.expr(f"concat({', '.join(hashed)})")).alias("__place", "seed"))
+    return seeds.where("seed is not null").select(*kept, "seed", F.expr("__place % __n").alias("at"))
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                       item_key: str = "item_id", item_text: str = "text", window: int = 20, alike: float = 0.8) -> DataFrame:
+                       item_key: str = "item_id", item_text: str = "text", window: int = 20, alike: float = 0.8,
+                       least_words: int = 10) -> DataFrame:
     """The documents (``key``) and benchmark items (``item``) that overlap.
 
     They overlap when, laid over each other without gaps, some ``window``
     neighbouring words agree in at least ``alike`` of their places; for shorter items the whole item counts.  Items
-    of fewer than ten words are no evidence and are never reported.  NULL texts hold nothing.
+    of fewer than ``least_words`` words are no evidence and are never reported.  NULL texts hold nothing.
     """
-    share = Fraction(str(alike))
-    widths = range(min(window, _LEAST_WORDS), window + 1)
-    run = next((r for r in range(_RUN, 1, -1) if all(_whole_runs(w, share, r) > 0 for w in widths)), 1)
-    needed = F.element_at(F.array(*(F.lit(max(1, _whole_runs(w, share, run))) for w in range(1, window + 1))), F.least(F.lit(window), F.size("words")))
-
+    masks = choose_masks(max(1, least_words), window, alike)
     items = benchmark.select(F.col(item_key).alias("item"), _word_hashes(F.col(item_text)).alias("words")).distinct().where(
-        F.size("words") >= _LEAST_WORDS)
-    seeds = _seeds(items.withColumn("needed", needed), run).withColumnRenamed("at", "item_at")
+        F.size("words") >= max(1, least_words))
+    seeds = _seeds(items, masks).withColumnRenamed("at", "item_at")
     small = seeds.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    hits = _seeds(texts.select("key", _word_hashes(F.col("text")).alias("words")), run).join(
-        F.broadcast(seeds) if small else seeds, "seed").groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count("*").alias("runs"), F.min("needed").alias("needed")).where("runs >= needed")
+    hits = _seeds(texts.select("key", _word_hashes(F.col("text")).alias("words")), masks).join(
+        F.broadcast(seeds) if small else seeds, "seed").select("key", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
     hits = hits.select(F.col("key").alias("hit_key"), "item", "shift")
     laid = (texts.join(hits.groupBy("hit_key").agg(F.collect_list(F.struct("item", "shift")).alias("hits")),

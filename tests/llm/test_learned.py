@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 from html import unescape
@@ -5,7 +6,7 @@ from html import unescape
 from pyspark.sql import functions as F
 
 from calltrail.llm.article_text import extract_articles
-from calltrail.llm.decontamination import flag_contaminated
+from calltrail.llm.decontamination import MASKS, choose_masks, flag_contaminated, least_spoiling
 from calltrail.llm.toxicity_chain import train_toxicity_chain
 
 
@@ -53,6 +54,33 @@ def test_short_items_are_found_at_every_place_up_to_the_last_accepted_word(spark
     assert {r.doc_id: r.benchmark_items for r in found.collect()} == expected
 
 
+def test_masks_hit_every_accepted_choice_of_replaced_words():
+    masks = choose_masks(10, 20, 0.8)
+    assert all(len(mask) == 5 and mask[-1] > 4 for mask in masks)
+    for width in range(10, 21):
+        for replaced in itertools.combinations(range(width), width // 5):
+            assert any(not {at + shift for at in mask} & set(replaced) for mask in masks for shift in range(width - mask[-1])), replaced
+
+
+def test_least_number_of_spoiling_words_equals_brute_force():
+    for masks in MASKS:
+        for width in range(1, 11):
+            spoiled = next(n for n in range(width + 1) for replaced in itertools.combinations(range(width), n)
+                           if all({at + shift for at in mask} & set(replaced) for mask in masks for shift in range(width - mask[-1])))
+            assert least_spoiling(masks, width) == spoiled
+
+
+def test_short_items_empty_tables_and_clashing_names(spark):
+    items = spark.createDataFrame([(1, "just four words here"), (1, "just four words here"), (2, None)], "item_id long, text string")
+    texts = spark.createDataFrame([(5, "it says just four words here.", "x"), (5, "it says just four words here.", "x"), (6, None, None)],
+                                  "doc_id long, text string, contaminated string")
+    found = flag_contaminated(texts, items, least_words=4).collect()
+    assert sorted((r.doc_id, r.contaminated, r.benchmark_items) for r in found) == [(5, True, [1]), (5, True, [1]), (6, False, [])]
+    assert not any(r.contaminated for r in flag_contaminated(texts, items).collect())
+    assert flag_contaminated(texts.limit(0), items).collect() == []
+    assert [r.benchmark_items for r in flag_contaminated(texts, items.limit(0)).collect()] == [[], [], []]
+
+
 def test_chain_finds_toxic_texts_it_has_not_seen(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rows = documents.select("doc_id", "text").join(labels.withColumn("low", 1 - F.col("quality")), "doc_id")
