@@ -58,12 +58,12 @@ def byte_splitters(keys: DataFrame, pieces: int, tolerance: float = 0.001, probe
         laid = sorted({low[i][0] + (high[i][0] - low[i][0]) * k // (probes + 1) for i in open_ for k in range(1, probes + 1)}
                       - {low[i][0] for i in open_})
         size, rows = _counts_below(keys, np.array(laid, np.int64))
-        for key, s, r in zip(laid, size.tolist(), rows.tolist()):
-            for i in open_:
-                if s <= target[i] and key > low[i][0]:
-                    low[i] = (key, s, r)
-                elif s > target[i] and key < high[i][0]:
-                    high[i] = (key, s, r)
+        counted = list(zip(laid, size.tolist(), rows.tolist()))
+        for i, above in zip(open_, np.searchsorted(size, [target[i] for i in open_], "right").tolist()):
+            if above:
+                low[i] = max(low[i], counted[above - 1])
+            if above < len(counted):
+                high[i] = min(high[i], counted[above])
     best = [lo if target[i] - lo[1] <= hi[1] - target[i] else hi for i, (lo, hi) in enumerate(zip(low, high))]
     return [key for key, _, _ in best], [rows for _, _, rows in best]
 
