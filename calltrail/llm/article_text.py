@@ -9,6 +9,7 @@ its neighbours.  It is trained on labelled pages and decoded by Viterbi.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -48,7 +49,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        #: Tag, names and innermost block of each open element, and how often each name is open.
+        self._open: list[tuple[str, tuple[str, ...], str]] = []
+        self._names: Counter[str] = Counter()
         self._hidden = 0
         self._text: list[str] = []
         self._linked = 0
@@ -56,21 +59,30 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            around = {name for _, names in self._open for name in names}
-            inner = next((tag for tag, _ in reversed(self._open) if tag not in _INLINE), "none")
-            self.blocks.append(Block(text, (*sorted(around), f"in {inner}", *_of_text(text, self._linked))))
+            inner = self._open[-1][2] if self._open else "none"
+            self.blocks.append(Block(text, (*sorted(self._names), f"in {inner}", *_of_text(text, self._linked))))
         self._text.clear()
         self._linked = 0
 
+    def _close(self, place: int) -> int:
+        """Close the elements from a place on; how many of them hid their text."""
+        gone = self._open[place:]
+        del self._open[place:]
+        for name in (name for _, names, _ in gone for name in names):
+            self._names[name] -= 1
+            if not self._names[name]:
+                del self._names[name]
+        return sum(tag in _HIDDEN for tag, _, _ in gone)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self._hidden = 0
         if tag not in _INLINE:
             self._end_block()
-            if tag in _ENDS_ITSELF and any(name == tag for name, _ in self._open):
+            if tag in _ENDS_ITSELF and f"<{tag}>" in self._names:
                 for place in range(len(self._open) - 1, -1, -1):
                     if self._open[place][0] == tag:
-                        del self._open[place:]
+                        self._close(place)
                         break
                     if self._open[place][0] not in _INLINE and self._open[place][0] not in _ENDS_ITSELF:
                         break
@@ -79,23 +91,22 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             return
         named = (word for name, value in attrs if name in ("class", "id", "role") and value for word in _NAME.findall(value.lower()))
-        self._open.append((tag, (f"<{tag}>", *(f".{word}" for word in named))))
+        inner = tag if tag not in _INLINE else self._open[-1][2] if self._open else "none"
+        self._open.append((tag, (f"<{tag}>", *(f".{word}" for word in named)), inner))
+        self._names.update(self._open[-1][1])
         self._hidden += tag in _HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
-                gone = self._open[place:]
-                del self._open[place:]
-                self._hidden = max(0, self._hidden - sum(name in _HIDDEN for name, _ in gone))
-                break
+        if f"<{tag}>" in self._names:
+            place = next(place for place in range(len(self._open) - 1, -1, -1) if self._open[place][0] == tag)
+            self._hidden = max(0, self._hidden - self._close(place))
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._text.append(data)
-            if self._open and any(tag == "a" for tag, _ in self._open[-3:]):
+            if self._open and any(tag == "a" for tag, _, _ in self._open[-3:]):
                 self._linked += len(data)
 
 
