@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from calltrail.llm.tally import Tally, tally_hashes
 from calltrail.llm.textbytes import Chunk, Hasher, chunks, mixed
-from calltrail.llm.union import connected_groups
+from calltrail.operators.components import connected_groups
 from calltrail.session import run_dir, ship_package
 
 _WORDS = 5
@@ -199,7 +199,12 @@ def similar_groups(texts: DataFrame, key: str = "doc_id", text: str = "text", pe
     apart = known.where("own <> lead")
     others = known.select("run", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"),
                           F.col("own").alias("other_own"), F.col("lead").alias("other_lead"))
-    more = apart.join(others, "run").where("own <> other_own and (other_own = other_lead or node < other)").where(_possible(percent)).select(
+    # The smaller text of a pair shares a run near the start of its prefix, so one side needs only such rows.  Texts that have
+    # much of their own before what they share with many others, like pages of one template, then meet nobody.
+    early = f"{100 + percent} * ({{0}}size - {{0}}at) >= {2 * percent} * {{0}}size"
+    met = apart.where(early.format("")).join(others, "run").union(
+        apart.where(f"not {early.format('')}").join(others.where(early.format("other_")), "run"))
+    more = met.where("own <> other_own and (other_own = other_lead or node < other)").where(_possible(percent)).select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     late = stored(_verified(more, node_texts, percent), "more-links")
     if not late.isEmpty():
