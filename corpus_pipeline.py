@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrail.llm.byte_bpe import decode_ids, encode_texts, read_ranks
@@ -20,37 +20,61 @@ from calltrail.llm.suffix_dedup import remove_repeats
 from calltrail.session import run_dir
 
 
-def _with_text(documents: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns of documents, with the length of the new text."""
-    if "n_chars" in columns:
-        documents = documents.withColumn("n_chars", F.length("text").cast("long"))
-    return documents.select(*(F.col(f"`{c}`") for c in columns))
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all other columns in one, ``others``, where no stage's own columns can replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("__row"), *others).alias("others"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
+    """The columns of documents again, with a new text and its length if given."""
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if text is not None:
+        rows = rows.withColumn("text", text)
+        own["n_chars"] = F.length("text").cast("long")
+    return rows.select(*(own.get(c, F.col(f"others.`{c}`")).alias(c) for c in columns))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop bad lines, and the documents that are too short, repeat themselves or lose too much."""
-    judged = quality_verdicts(docs).where("kept").withColumn("text", F.col("clean_text"))
-    return _with_text(judged, docs.columns)
+    """Drop bad lines, and the documents that are too short, repeat themselves or lose too much.
+
+    Documents without text go; repeated rows are judged alike.
+    """
+    return _unpacked(quality_verdicts(_packed(docs)).where("kept"), docs.columns, F.col("clean_text"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents, keep the one with the smallest id; documents without an id stay."""
+    """Of each group of similar documents, keep the one with the smallest id.
+
+    Documents without an id stay.  Of repeated rows one stays; different texts that share an id are different documents.
+    """
     first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    named = _packed(docs).join(first, "doc_id", "left_semi").withColumn("content", F.xxhash64("text")).dropDuplicates(["doc_id", "content"])
+    return _unpacked(named, docs.columns).union(docs.where("doc_id is null"))
+
+
+#: A noncharacter that stands in for U+FFFD, and for itself, while half-cut characters are taken out.
+_STAND_IN = "\uffff"
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that stand in an earlier document or earlier in the same one; half-cut characters go too."""
-    cut = remove_repeats(docs)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
-    return _with_text(cut.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))), docs.columns)
+    """Remove passages that stand in an earlier document or earlier in the same one; half-cut characters go too.
+
+    NULL and empty texts stay as they are.
+    """
+    text = F.col("kept_bytes").cast("string")
+    for char, stand_in in ((_STAND_IN, _STAND_IN + "0"), ("\ufffd", _STAND_IN + "1")):
+        text = F.replace(text, F.lit(char), F.lit(stand_in))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for char, stand_in in (("\ufffd", _STAND_IN + "1"), (_STAND_IN, _STAND_IN + "0")):
+        text = F.replace(text, F.lit(stand_in), F.lit(char))
+    return _unpacked(remove_repeats(_packed(docs)), docs.columns, F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold passages of the benchmark."""
-    flagged = flag_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return flagged.where("not contaminated").select(docs.columns)
+    """Drop the documents that hold passages of the benchmark; those without text stay."""
+    flagged = flag_contaminated(_packed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _unpacked(flagged.where("not contaminated"), docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
