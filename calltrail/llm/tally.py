@@ -45,19 +45,23 @@ def tally_hashes(texts: DataFrame, hashes: Callable[[Chunk], np.ndarray]) -> Tal
     """Tally what ``hashes`` gives for each chunk of the only column of ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, counts = np.zeros(1 << PLACES, np.uint8), np.zeros(1 << COUNTS, np.uint32)
+        # A bit for each place that a hash came to, and one for each that several came to.
+        once, again = np.zeros((1 << PLACES) // 8, np.uint8), np.zeros((1 << PLACES) // 8, np.uint8)
+        counts = np.zeros(1 << COUNTS, np.uint32)
         for batch in batches:
             for chunk in chunks(batch.column(0)):
                 found = hashes(chunk)
                 np.add.at(counts, found & np.uint64((1 << COUNTS) - 1), 1)
                 places = np.sort(found >> np.uint64(64 - PLACES))
-                again = places[1:][places[1:] == places[:-1]]
-                seen[places] = np.where(seen[places] > 0, 2, 1)
-                seen[again] = 2
-        once = np.packbits(seen > 0, bitorder="little"), np.packbits(seen > 1, bitorder="little")
-        for start in range(0, len(once[0]), _PART):
-            if once[0][start:start + _PART].any():
-                yield _row(start // _PART, once[0][start:start + _PART].tobytes() + once[1][start:start + _PART].tobytes())
+                new = np.ones(len(places), bool)
+                new[1:] = places[1:] != places[:-1]
+                parts, bits = places >> np.uint64(3), np.uint8(1) << (places & np.uint64(7)).astype(np.uint8)
+                known = ~new | (once[parts] & bits > 0)
+                np.bitwise_or.at(again, parts[known], bits[known])
+                np.bitwise_or.at(once, parts[new], bits[new])
+        for start in range(0, len(once), _PART):
+            if once[start:start + _PART].any():
+                yield _row(start // _PART, once[start:start + _PART].tobytes() + again[start:start + _PART].tobytes())
         for start in range(0, len(counts), _PART // 4):
             yield _row(-1 - start * 4 // _PART, counts[start:start + _PART // 4].tobytes())
 
