@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from calltrail.llm.memory import REMEMBERED, Memory
 from calltrail.session import ship_package
@@ -30,6 +30,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 _NEVER = 1 << 60
 
+#: Rows that are coded at a time.
+_ROWS = 500
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: a base64 token and its rank on each line."""
@@ -124,6 +127,12 @@ class ByteBpe:
         first, *others = text.split(" ")
         return self._ids(first) + b"".join(map(self._after_space.__getitem__, others))
 
+    def forget(self) -> None:
+        """Free what was remembered about texts."""
+        self._piece_ids.clear()
+        self._after_space.clear()
+        self._adjacent.cache_clear()
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that encoded ids stand for."""
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -142,33 +151,40 @@ def _per_worker(shared, pieces: str) -> ByteBpe:
 
 
 def encode_texts(texts: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids",
-                 pieces: str = PIECES) -> DataFrame:
+                 pieces: str = PIECES, decoded: str | None = None) -> DataFrame:
     """Add a binary column with the token ids of each text, as little-endian unsigned 32-bit integers.
 
-    NULL and empty texts have no ids (an empty value).  An existing column
-    named like the new one is replaced.  The vocabulary is broadcast; its size is fixed.
+    NULL and empty texts have no ids (an empty value).  With ``decoded``, a column of that name holds the bytes
+    that the ids decode to, made in the same pass.  Existing columns
+    named like the new ones are replaced.  The vocabulary is broadcast; its size is fixed.
     """
-    return _mapped(texts, ranks, text, ids, pieces, "encode")
+    return _mapped(texts, ranks, pieces, [(text, ids, "encode"), *([(ids, decoded, "decode")] if decoded else [])])
 
 
 def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", decoded: str = "decoded",
                pieces: str = PIECES) -> DataFrame:
     """Add a binary column with the bytes that the ids of ``encode_texts`` stand for; NULL ids give no bytes."""
-    return _mapped(tokens, ranks, ids, decoded, pieces, "decode")
+    return _mapped(tokens, ranks, pieces, [(ids, decoded, "decode")])
 
 
-def _mapped(rows: DataFrame, ranks: dict[bytes, int], source: str, target: str, pieces: str, way: str) -> DataFrame:
+def _mapped(rows: DataFrame, ranks: dict[bytes, int], pieces: str, steps: list[tuple[str, str, str]]) -> DataFrame:
+    """Add a column for each step (source, target, what to do), in order."""
     spark = rows.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
-    rows = rows.select(*(c for c in rows.columns if c != target or c == source))
-    empty = "" if way == "encode" else b""
+    targets = {target for _, target, _ in steps}
+    rows = rows.select(*(c for c in rows.columns if c not in targets or c == steps[0][0]))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        act = getattr(_per_worker(shared, pieces), way)
+        coder = _per_worker(shared, pieces)
         for batch in batches:
-            values = (act(value.as_py() or empty) for value in batch.column(source))
-            yield batch.append_column(target, pa.array(values, pa.binary()))
-
-    schema = rows.withColumn(target, F.lit(None).cast("binary")).schema
+            for start in range(0, len(batch), _ROWS):  # few texts and their ids are held at a time
+                part = batch.slice(start, _ROWS)
+                for source, target, way in steps:
+                    act, empty = getattr(coder, way), "" if way == "encode" else b""
+                    part = part.append_column(target, pa.array((act(value.as_py() or empty) for value in part.column(source)), pa.binary()))
+                yield part
+        coder.forget()  # the worker may idle beside tasks that need the memory
+
+    schema = T.StructType([*rows.schema.fields, *(T.StructField(target, T.BinaryType()) for _, target, _ in steps)])
     return rows.mapInArrow(work, schema)

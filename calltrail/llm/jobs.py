@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrail.llm.article_text import extract_articles
-from calltrail.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from calltrail.llm.byte_bpe import encode_texts, read_ranks
 from calltrail.llm.byte_shards import shard_by_bytes
 from calltrail.llm.decontamination import flag_contaminated
 from calltrail.llm.jaccard_join import similar_groups
@@ -47,7 +47,7 @@ def document_byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Byte-level BPE ids of every document and the text decoded from them, as counts and digests."""
     ranks = read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode_ids(encode_texts(documents, ranks).drop("text"), ranks)
+    coded = encode_texts(documents, ranks, decoded="decoded")
     return coded.select("doc_id", F.expr("cast(octet_length(token_ids) / 4 as long)").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
