@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltrail.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from calltrail.llm.byte_bpe import encode_texts, read_ranks
 from calltrail.llm.decontamination import flag_contaminated
 from calltrail.llm.jaccard_join import similar_groups
 from calltrail.llm.line_cleaning import quality_verdicts
@@ -80,7 +80,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (little-endian unsigned 32-bit integers), and whether they decode to its text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    coded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    coded = encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks, decoded="decoded")
     return coded.select("doc_id", "lang", "source", F.expr("cast(octet_length(token_ids) / 4 as long)").alias("n_tokens"), "token_ids",
                         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
