@@ -1,6 +1,6 @@
 """Find documents that hold passages of a benchmark, also when some words were replaced.
 
-Fixed masks are laid over the words of both sides, at every position.  A mask looks at a few words, five by default, and ignores those between
+Fixed masks are laid over the words of both sides, at every position.  A mask looks at a few words, four by default, and ignores those between
 them, so replaced words there do no harm.  The masks are chosen so that however the allowed number of words is replaced, one of them
 still fits somewhere in the passage.  Where a document and a benchmark item agree under a mask, they are laid over each
 other and compared word by word.  Only DataFrame operations are used.
@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Families of masks, by the words that each looks at; the first that can miss no accepted overlap is used.
-MASKS = (((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 7)),
-         ((0, 1, 2, 4), (0, 1, 4, 5)),
+MASKS = (((0, 1, 2, 4), (0, 1, 4, 5)),
          ((0, 1, 3), (0, 2, 3)),
          ((0, 2),),
          ((0,),))

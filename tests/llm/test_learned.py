@@ -56,7 +56,7 @@ def test_short_items_are_found_at_every_place_up_to_the_last_accepted_word(spark
 
 def test_masks_hit_every_accepted_choice_of_replaced_words():
     masks = choose_masks(10, 20, 0.8)
-    assert all(len(mask) == 5 and mask[-1] > 4 for mask in masks)
+    assert all(len(mask) == 4 and mask[-1] > 3 for mask in masks)
     for width in range(10, 21):
         for replaced in itertools.combinations(range(width), width // 5):
             assert any(not {at + shift for at in mask} & set(replaced) for mask in masks for shift in range(width - mask[-1])), replaced
