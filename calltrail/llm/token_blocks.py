@@ -19,6 +19,7 @@ import json
 import os
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -124,8 +125,8 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(_MARKS)
-        # Marks after letters are a piece of their own, unless the normalizer ends the letters with a mark.
-        if letters != word and letters.isalpha() and (letters.isascii() or self._tokenizer.normalizer.normalize_str(letters).isalpha()):
+        # Marks after letters are a piece of their own, unless the normalizer (NFC, lower case) makes marks of some letters.
+        if letters != word and letters.isalpha() and is_normalized("NFC", letters) and letters.lower().isalpha():
             return self._words[letters] + self._words[word[len(letters):]]
         return self._ids(word).tobytes()
 
