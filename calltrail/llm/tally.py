@@ -83,7 +83,8 @@ def tally_hashes(texts: DataFrame, hashes: Callable[[Chunk], np.ndarray]) -> Tal
 
     schema = "part int, data binary"
     single, counts = np.zeros((1 << PLACES) // 8, np.uint8), np.zeros(1 << COUNTS, np.uint32)
-    for part, data in texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
+    # The summed table has a fixed size of 20 MB at most, so it comes in one job instead of one for each partition.
+    for part, data in texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         if part < 0:
             counts[(-1 - part) * _PART // 4:][:_PART // 4] = np.frombuffer(data, np.uint32)
         else:
