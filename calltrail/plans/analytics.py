@@ -73,7 +73,7 @@ def decimal_cell(text: Column | str, scale_digits: int = 2) -> Column:
     return value.cast("long")
 
 
-def _is_nonzero_decimal(c: str) -> Column:
+def is_nonzero_decimal(c: str) -> Column:
     col = F.col(c)
     return col.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$") & col.rlike("[1-9]")
 
@@ -81,7 +81,7 @@ def _is_nonzero_decimal(c: str) -> Column:
 def geo_grid_call_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean calls per 0.01-degree cell and create year."""
     calls = clean_call_frame(spark, data_dir).where(
-        parse_time(S.CREATE).isNotNull() & _is_nonzero_decimal(S.LONGITUDE) & _is_nonzero_decimal(S.LATITUDE))
+        parse_time(S.CREATE).isNotNull() & is_nonzero_decimal(S.LONGITUDE) & is_nonzero_decimal(S.LATITUDE))
     return calls.groupBy(S.CREATE_YEAR, decimal_cell(S.LONGITUDE).alias("lon_cell"),
                          decimal_cell(S.LATITUDE).alias("lat_cell")).agg(F.count(F.lit(1)).alias("calls"))
 

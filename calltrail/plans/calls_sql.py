@@ -122,3 +122,18 @@ SELECT * FROM lives WHERE district IS NOT NULL AND (valid_to IS NULL OR valid_to
 
 VERSIONED_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT DATE '{day}' AS run_date, * FROM ({summary_as_of_sql(day)})" for day in ("2022-12-31", "2026-12-31", "2027-01-08"))
+
+# The state at every month end, built anew from all rows landed by then, and compared with the one before.
+MONTHLY_COUNT_REVISIONS_SQL = f"""
+WITH recs AS (SELECT row_number() OVER () AS id, * FROM (SELECT {_FIELDS}, min(load_batch) AS landed FROM call_events GROUP BY ALL)),
+ends AS (SELECT CAST(i AS INT) AS i, last_day(DATE '2019-01-01' + to_months(CAST(i AS INT))) AS as_of FROM range(97) r(i)),
+known AS (SELECT i, id, event_number, create_time_incident AS c, district, {parse_time_sql('create_time_incident')} AS t
+          FROM ends JOIN recs ON landed <= as_of - DATE '2019-01-01' WHERE event_number IS NOT NULL),
+newest AS (SELECT *, max(c) OVER (PARTITION BY i, event_number) AS mx FROM known),
+state AS MATERIALIZED (SELECT i, id, year(t) || '-' || month(t) AS label FROM newest WHERE c IS NOT DISTINCT FROM mx AND district IS NOT NULL),
+moves AS (SELECT coalesce(s.i, p.i + 1) AS i, coalesce(s.label, p.label) AS label, s.id IS NOT NULL AS now, p.id IS NOT NULL AS before
+          FROM state s FULL OUTER JOIN state p ON s.id = p.id AND s.i = p.i + 1)
+SELECT label AS create_time_incident_year_month, as_of, count(*) FILTER (WHERE now) AS incidents,
+       count(*) FILTER (WHERE NOT before) AS added, count(*) FILTER (WHERE NOT now) AS removed
+FROM moves JOIN ends USING (i) GROUP BY ALL
+"""

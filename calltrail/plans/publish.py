@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +15,7 @@ from calltrail.functions.exact import int_div
 from calltrail.functions.times import month_start
 from calltrail.operators import dictionary as D
 from calltrail.operators.numbering import with_positions
-from calltrail.operators.summary import publishing_order, with_year_month
+from calltrail.operators.summary import monthly_summary, publishing_order, with_year_month
 from calltrail.plans.calls import clean_call_frame, summary_frame
 from calltrail.session import run_dir, ship_package
 from calltrail.sinks.collections import DocumentStore, text_of_double
@@ -116,6 +117,20 @@ def publish_summary_chunks(spark: SparkSession, data_dir: str, store: DocumentSt
     return publish_chunks(chunked, store)
 
 
+def published_row_lineage(spark: SparkSession, data_dir: str, size: int = CHUNK_SIZE) -> DataFrame:
+    """The published row that counts each clean call, as its chunk and place there, so that any number can be traced to its calls.
+
+    The clean calls are stored once; the summary is built from them and numbered as for publishing, and each call finds its row by all ten labels.
+    """
+    calls = stage_table(clean_call_frame(spark, data_dir), f"{run_dir(spark, 'row_lineage')}/calls")
+    summary = monthly_summary(calls)
+    placed = with_positions(summary, publishing_order(summary), "__position").select(
+        *[F.col(c).alias(f"__{c}") for c in S.LABELS], (F.col("__position") - 1).alias("__index"))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in S.LABELS))
+    return with_year_month(calls).select(S.KEY, *dict.fromkeys([S.CREATE, *S.LABELS])).join(placed, same).select(
+        S.KEY, S.CREATE, int_div("__index", F.lit(size)).cast("int").alias("chunk_id"), (F.col("__index") % size + 1).cast("int").alias("position"))
+
+
 def mapping_documents_of(dictionaries: DataFrame, bucket_size: int = MAPPING_BUCKET) -> DataFrame:
     """Group each dictionary into documents of at most ``bucket_size`` sorted entries."""
     bucketed = dictionaries.withColumn("bucket", int_div(F.col("id"), F.lit(bucket_size)).cast("int"))

@@ -64,6 +64,12 @@ SELECT CAST((row_number() OVER (ORDER BY {_ORDER}) - 1) // 50000 AS INT) AS chun
 FROM {_SUMMARY}
 """
 
+PUBLISHED_ROW_LINEAGE_SQL = f"""
+WITH placed AS (SELECT *, row_number() OVER (ORDER BY {_ORDER}) - 1 AS i FROM {_SUMMARY})
+SELECT c.event_number, c.create_time_incident, CAST(i // 50000 AS INT) AS chunk_id, CAST(i % 50000 + 1 AS INT) AS position
+FROM {_CLEAN_LABELLED} c JOIN placed p ON {" AND ".join(f"c.{name} IS NOT DISTINCT FROM p.{name}" for name in _LABELS)}
+"""
+
 READ_PUBLISHED_COLLECTION_SQL = "SELECT collection, id, value, published_at FROM published_dictionary"
 
 LATEST_PUBLISHED_DICTIONARY_SQL = """
