@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 
 from calltrail import schema as S
 from calltrail.functions.times import parse_time
-from calltrail.plans.analytics import _is_nonzero_decimal
+from calltrail.plans.analytics import is_nonzero_decimal
 from calltrail.plans.calls import clean_call_frame
 
 SEED = 42
@@ -48,7 +48,7 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, k: int = HOTSPOTS, seed
     each year's calls are counted per hotspot and averaged for its centre.
     """
     calls = clean_call_frame(spark, data_dir).where(
-        parse_time(S.CREATE).isNotNull() & _is_nonzero_decimal(S.LONGITUDE) & _is_nonzero_decimal(S.LATITUDE))
+        parse_time(S.CREATE).isNotNull() & is_nonzero_decimal(S.LONGITUDE) & is_nonzero_decimal(S.LATITUDE))
     points = calls.select(S.CREATE_YEAR, F.col(S.LONGITUDE).cast("double").alias("lon"),
                           F.col(S.LATITUDE).cast("double").alias("lat"))
     features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)

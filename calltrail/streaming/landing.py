@@ -8,7 +8,8 @@ spread over any number of files and micro-batches.  New keys are written once pe
 micro-batch (keyed by the micro-batch id, so a replay rewrites the same
 partition) and handed to hooks that only look at that micro-batch's rows.
 
-* First landing: keys are the 17 call fields.
+* First landing: keys are the 17 call fields.  The aggregate also tells in which micro-batch the smallest pair came, so
+  an earlier landing found later is noticed.
 * Daily counts: records per day come from new records, events per day from a
   second first-seen stream keyed by (day, event number); both write per-day
   increments, summed when read.
@@ -90,7 +91,7 @@ class FirstSeenJob:
         stream = self.prepare(landed_stream(spark, landing_dir, files_per_trigger=files_per_trigger))
         # Within a micro-batch the current time is one value, and a replay sees the same one again.
         firsts = stream.withColumn("__time", F.current_timestamp()).groupBy(*self.keys).agg(
-            F.min(F.struct("load_batch", "loaded_at")).alias("__first"),
+            F.min(F.struct("load_batch", "loaded_at", F.col("__time").alias("seen"))).alias("__first"),
             F.min("__time").alias("__since"), F.max("__time").alias("__now"))
         writer = firsts.writeStream.outputMode("update").foreachBatch(self._emit)
         run_until_done(writer, self.checkpoint)
@@ -102,11 +103,27 @@ class FirstSeenJob:
 
 
 class FirstLandingJob(FirstSeenJob):
-    """Each distinct call record once, with its first extract and landing time."""
+    """Each distinct call record once, with its first extract and landing time.
+
+    If a later file brings an earlier landing of a known record, one more row is appended for it, and the earliest holds.
+    """
 
     def __init__(self, work_dir: str):
         super().__init__(work_dir, S.CALL_FIELDS, "first_landing")
 
+    def _emit(self, touched: DataFrame, batch_id: int) -> None:
+        first = F.col("__first")
+        self._store(touched.where(first["seen"] == F.col("__now")).select(
+            *self.keys, first["load_batch"].alias("first_load_batch"), first["loaded_at"].alias("first_loaded_at"),
+            (F.col("__since") < F.col("__now")).alias("again")), batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        rows = super().result(spark)
+        if rows.where("again").isEmpty():
+            return rows.drop("again")
+        first = F.min(F.struct("first_load_batch", "first_loaded_at")).alias("__first")
+        return rows.groupBy(*self.keys).agg(first).select(*self.keys, "__first.*")
+
 
 class CorrectionAlertJob(FirstSeenJob):
     """Alerts on landed records that change an event landed by an earlier extract."""

@@ -88,6 +88,17 @@ def test_first_landing_and_alerts_survive_restart(spark, landing):
                     "2019-12-02": (1, 0), "2019-10-06": (1, 1)}
 
 
+def test_first_landing_of_an_extract_in_two_files(spark, landing):
+    """The second file of an extract, read in a later micro-batch, has the earlier landing time of one record."""
+    job = FirstLandingJob(tempfile.mkdtemp(prefix="dedup-"))
+    _land(landing, 1, [_row("E1", "2019-10-01T10:00:00.000", "1", 1, minute=9), _row("E2", "2019-10-01T10:00:00.000", "1", 1, minute=2)])
+    _land(landing, 2, [_row("E1", "2019-10-01T10:00:00.000", "1", 1, minute=4), _row("E2", "2019-10-01T10:00:00.000", "1", 1, minute=7)])
+    _land(landing, 3, [_row("E1", "2019-10-01T10:00:00.000", "1", 2)])
+    job.run(spark, landing, files_per_trigger=1)
+    found = {r[S.KEY]: (r["first_load_batch"], r["first_loaded_at"].minute) for r in job.result(spark).collect()}
+    assert found == {"E1": (1, 4), "E2": (1, 2)} and job.result(spark).count() == 2
+
+
 def _responses(folder, part, rows):
     schema = pa.schema([("response_id", pa.int64()), ("fetch_run", pa.int64()), ("run_date", pa.string()),
                         ("window_start", pa.string()), ("window_end", pa.string()), ("request_query", pa.string()),
