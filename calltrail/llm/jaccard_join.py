@@ -208,7 +208,7 @@ def similar_groups(texts: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     late = stored(_verified(more, node_texts, percent), "more-links")
     if not late.isEmpty():
-        groups = connected_groups(links.union(late))
+        groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(late))  # few turns: most are tied already
 
     members = sizes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     smallest = members.where("n_shingles > 0").groupBy("group").agg(F.min("key").alias("component_id"))
