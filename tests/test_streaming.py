@@ -134,6 +134,21 @@ def test_fetch_ingest_replaces_a_window_with_its_newest_good_attempt(spark, land
     assert rejected == [1, 3]
 
 
+def test_fetch_ingest_stores_many_runs_in_few_partitions(spark, landing):
+    from calltrail.streaming.fetch import FetchIngestJob
+
+    work = tempfile.mkdtemp(prefix="fetch-")
+    job = FetchIngestJob(work)
+    # Made-up responses: one call for each of 200 fetch runs, and a newer attempt for one run.
+    _responses(landing, 1, [_attempt(n, 1, 200, f'[{{"event_number": "E{n}"}}]', 0) | {"fetch_run": n} for n in range(200)])
+    _responses(landing, 2, [_attempt(900, 2, 200, '[{"event_number": "N"}]', 1) | {"fetch_run": 70}])
+    job.run(spark, landing, files_per_trigger=1)
+    got = {r["fetch_run"]: r[S.KEY] for r in job.result(spark).collect()}
+    assert got == {n: f"E{n}" for n in range(200)} | {70: "N"} and job.result(spark).count() == 200
+    folders = [path for path, _, files in os.walk(f"{work}/raw_extract") if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) <= 8
+
+
 def test_incremental_summary_equals_full_refresh(spark, data_root):
     from calltrail.plans.calls import raw_calls, summary_frame
 
