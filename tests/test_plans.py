@@ -1,6 +1,6 @@
 """Physical plans: no Python in the hot path, pruned scans, no single-task steps."""
 
-from calltrail.plans import analytics, calls, extracts, quality
+from calltrail.plans import analytics, calls, extracts, models, quality, refresh
 
 
 def _plan(df) -> str:
@@ -37,3 +37,21 @@ def test_top_k_limits_before_shuffle(spark, data_root):
 def test_latest_versions_pre_aggregates_keys(spark, data_root):
     plan = _plan(calls.latest_call_versions(spark, f"{data_root}/sf0.001"))
     assert "partial_max(create_time_incident" in plan
+
+
+def _without_broadcasts(spark, build):
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        return _plan(build())
+    finally:
+        for name, value in saved.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_latest_versions_shuffle_whole_rows_once(spark, data_root):
+    plan = _without_broadcasts(spark, lambda: calls.latest_call_versions(spark, f"{data_root}/sf0.001"))
+    # One for the rows, two for the newest time of each event.
+    assert plan.count("Exchange hashpartitioning") == 3
