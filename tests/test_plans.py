@@ -55,3 +55,8 @@ def test_latest_versions_shuffle_whole_rows_once(spark, data_root):
     plan = _without_broadcasts(spark, lambda: calls.latest_call_versions(spark, f"{data_root}/sf0.001"))
     # One for the rows, two for the newest time of each event.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_refresh_diff_joins_no_summaries(spark, data_root):
+    plan = _without_broadcasts(spark, lambda: refresh.summary_refresh_diff(spark, f"{data_root}/sf0.001"))
+    assert "FullOuter" not in plan
