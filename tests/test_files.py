@@ -106,3 +106,20 @@ def test_array_reader_order(spark, data_root):
     files = pd.read_parquet(f"{data_root}/sf0.001/landed_files.parquet")
     arrays = files[files.folder.str.endswith("/summary_arrays") & ~files.file_name.str.match(r"^[_.]")]
     assert len(got) == sum(len(json.loads(c)) for c in arrays.content)
+
+
+def test_new_documents_are_built_once(spark):
+    from pyspark.sql import functions as F
+
+    from calltrail.sinks.collections import DocumentStore
+
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(number):
+        built.add(1)
+        return f"key {number}"
+
+    store = DocumentStore(tempfile.mkdtemp(prefix="documents-"))
+    store.append_new(spark.range(0, 5, 1, 1).select(key("id").alias("key")), "made_up", "key")
+    assert store.read(spark, "made_up").count() == built.value == 5
