@@ -60,3 +60,7 @@ def test_latest_versions_shuffle_whole_rows_once(spark, data_root):
 def test_refresh_diff_joins_no_summaries(spark, data_root):
     plan = _without_broadcasts(spark, lambda: refresh.summary_refresh_diff(spark, f"{data_root}/sf0.001"))
     assert "FullOuter" not in plan
+
+
+def test_priority_model_scores_stored_calls(spark, data_root):
+    assert "Exchange" not in _plan(models.priority_prediction_model(spark, f"{data_root}/sf0.001"))
