@@ -108,6 +108,16 @@ def test_array_reader_order(spark, data_root):
     assert len(got) == sum(len(json.loads(c)) for c in arrays.content)
 
 
+def test_csv_files_are_bounded(spark):
+    from calltrail.sinks.files import read_csv, write_csv
+
+    out = tempfile.mkdtemp(prefix="csv-") + "/rows"
+    df = spark.range(7).coalesce(1).selectExpr("id", "concat('line\n', id) AS text")
+    write_csv(df, out, max_records=3)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 3
+    assert sorted(map(tuple, read_csv(spark, out, df.schema).collect())) == [(n, f"line\n{n}") for n in range(7)]
+
+
 def test_new_documents_are_built_once(spark):
     from pyspark.sql import functions as F
 
