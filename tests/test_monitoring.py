@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from calltrail import schema as S
+from calltrail.operators.incidents import _blocks
 from calltrail.plans import monitoring, monitoring_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -49,3 +50,10 @@ def test_fields_of_odd_bodies(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("a", "boolean", 1, "6", "6"), ("a", "number", 1, "0", "0"), ("a", "string", 1, "0", "0"), ("b", "null", 1, "0", "0"),
         ("b", "object", 1, "0", "0"), ("f", "array", 1, "6", "6")]
+
+
+def test_neighbouring_cells_meet_in_few_blocks(spark):
+    cells = spark.range(-32, 32).select("id", _blocks("id", 1, 1).alias("block")).collect()
+    assert len(cells) <= 1.5 * 64
+    found = {tuple(row) for row in cells}
+    assert all((cell, (cell + step) >> 2) in found for cell in range(-32, 32) for step in (-1, 0, 1))
