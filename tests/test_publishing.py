@@ -85,3 +85,9 @@ def test_staged_rows_are_removed_after_use(spark):
         path = rows.inputFiles()[0]
         assert rows.count() == 3 and path_exists(spark, path)
     assert not path_exists(spark, path)
+
+
+def test_calls_find_their_published_row_by_a_digest(spark, data_dir):
+    """No label text is moved to bring calls and published rows together."""
+    plan = publish.published_row_lineage(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner, (__labels#" in plan
