@@ -101,6 +101,15 @@ def test_encoding_keeps_every_row(spark):
     assert sorted((r["a_id"], r["b_id"]) for r in out) == [(1, 1), (1, 3), (2, 2), (3, 2)]
 
 
+def test_encoding_looks_up_large_dictionaries_last(spark):
+    df = spark.createDataFrame([("v1", "x")], "many string, few string")
+    dicts = spark.createDataFrame([("many", i, f"v{i}") for i in range(5)] + [("few", 1, "x")], "column_name string, id int, value string")
+    out = encode_dimensions(df, dicts, ["many", "few"])
+    assert out.columns == ["many_id", "few_id"] and [tuple(row) for row in out.collect()] == [(1, 1)]
+    joins = [line for line in out._jdf.queryExecution().analyzed().toString().splitlines() if "Join LeftOuter" in line]
+    assert "__v_many" in joins[0] and "__v_few" in joins[1]
+
+
 def test_daily_refresh_is_idempotent_and_replaces(spark, data_root):
     from calltrail.sinks.collections import DocumentStore
 
