@@ -88,6 +88,18 @@ def test_first_landing_and_alerts_survive_restart(spark, landing):
                     "2019-12-02": (1, 0), "2019-10-06": (1, 1)}
 
 
+def test_daily_counts_read_the_extracts_once(spark, landing):
+    """One stream finds new records and events, and stores nothing but numbers per day."""
+    work = tempfile.mkdtemp(prefix="counts-")
+    job = DailyCountsJob(work)
+    assert job.result(spark).isEmpty()
+    _land(landing, 1, BATCHES[0])
+    job.run(spark, landing)
+    assert len([name for name in os.listdir(work) if name.startswith("_checkpoint")]) == 1
+    stored = [spark.read.parquet(f"{work}/{name}").columns for name in os.listdir(work) if not name.startswith("_checkpoint")]
+    assert stored == [["day", "records", "events", "__tombstone", "micro_batch"]]
+
+
 def test_first_landing_of_an_extract_in_two_files(spark, landing):
     """The second file of an extract, read in a later micro-batch, has the earlier landing time of one record."""
     job = FirstLandingJob(tempfile.mkdtemp(prefix="dedup-"))
