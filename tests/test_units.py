@@ -125,6 +125,26 @@ def test_daily_refresh_is_idempotent_and_replaces(spark, data_root):
     assert all(int(m.split("-")[0]) <= 2022 for m in months)
 
 
+def test_sorted_summary_shuffles_once_and_adds_up_repeated_labels_first(spark):
+    from calltrail.operators.calls import enrich_calls
+    from calltrail.operators.numbering import with_positions
+    from calltrail.operators.summary import monthly_summary, publishing_order, sorted_summary
+
+    # Made-up calls: most have the same labels, the others differ by month and address; some fields are missing.
+    calls = [dict.fromkeys(S.CALL_FIELDS) | {S.KEY: f"E{i}" if i % 7 else None, S.CREATE: f"2020-{i % 12 + 1:02d}-01T00:00:00" if i % 9 == 0 else None,
+                                            S.CLOSED: f"2020-12-31T00:{i % 60:02d}:00", "address_x": f"A{i % 5}" if i % 10 == 0 else None} for i in range(3000)]
+    clean = enrich_calls(spark.createDataFrame(calls, S.CALL_SCHEMA).repartition(6)).localCheckpoint()
+    got, order = sorted_summary(clean)
+    expected = monthly_summary(clean)
+    ordered = got.orderBy(*order)
+    rows = [tuple(row[c] for c in S.SUMMARY_SCHEMA.names) for row in ordered.collect()]
+    assert rows == [tuple(row) for row in expected.orderBy(*publishing_order(expected)).collect()]
+    plan = ordered._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1
+    positions = with_positions(got, order).orderBy("position").select(*S.SUMMARY_SCHEMA.names).collect()
+    assert [tuple(row) for row in positions] == rows
+
+
 def test_dictionary_upsert_inserts_new_entries_once(spark, data_root):
     from calltrail.plans import dictionaries
     from calltrail.sinks.collections import DocumentStore
