@@ -74,3 +74,12 @@ def test_marks_after_any_letter_get_the_ids_of_the_library(folder):
     chars = [chr(c) for c in range(0x80, 0x3000) if chr(c).isprintable()] + ["\u0958", "\u0130", "\ufb1d", "\U0001d15e"]
     texts = [shape.format(c) for c in chars for shape in ("a{}.", "{}, b")]
     assert ours.encode_all(texts) == [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_words_that_differ_in_case_are_encoded_once(folder):
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        ours, library = WordTokenizer(text := file.read()), Tokenizer.from_str(text)
+    # Some marks compose with small letters only, so capital letters before them must stay.
+    texts = ["River river\nRIVER", "", "H̱ ẖ À", "", "ΣΟΣ River", "a <|endoftext|> B"]
+    assert ours.encode_all(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [word for word in ours._words if word.lower() == "river"] == ["river"]
