@@ -83,3 +83,13 @@ def test_words_that_differ_in_case_are_encoded_once(folder):
     texts = ["River river\nRIVER", "", "H̱ ẖ À", "", "ΣΟΣ River", "a <|endoftext|> B"]
     assert ours.encode_all(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert [word for word in ours._words if word.lower() == "river"] == ["river"]
+
+
+def test_words_are_encoded_once_whatever_marks_stand_around_them(folder):
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        ours, library = WordTokenizer(text := file.read()), Tokenizer.from_str(text)
+    texts = ["river", ".river&&& 7river'", "(river)", "it's 'sriver .'river river", "'", "s", "≮river≠ river̸. riveŕ;river", "1'll", "\x7friver\x1f.river"]
+    assert ours.encode_all(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    ours = WordTokenizer(text)
+    ours.encode_all(["river", ".river&&&", "7river (river) river,"])
+    assert [word for word in ours._words if "river" in word] == ["river"]
