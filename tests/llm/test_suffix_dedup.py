@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from calltrail.llm import suffix_dedup
+from calltrail.llm import suffix_dedup, tally
 from calltrail.llm.suffix_dedup import LENGTH, remove_repeats
 
 
@@ -65,3 +65,11 @@ def test_nothing_to_remove(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     nameless = spark.createDataFrame([(None, "x" * 300)] * 2, "doc_id long, text string")
     assert [r.n_removed for r in remove_repeats(nameless).collect()] == [0, 0]
+
+
+def test_parts_of_a_tally_with_few_places_take_little_room():
+    part = bytearray(1 << 18)
+    part[5::4096] = b"\x03" * len(part[5::4096])
+    row = tally._row(7, bytes(part))
+    assert row.nbytes < len(part) // 20
+    assert tally._unpacked(row.column("data")[0].as_py(), len(part)).to_pybytes() == part
